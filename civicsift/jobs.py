@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civicsift.operators.keys import one_row_per_key
+from civicsift.plans import checks, crosscheck, profiling, reports, statistics
 from civicsift.plans import clean as plans
 from civicsift.sources.catalog import write_table
-from civicsift.sources.tables import read_raw_table
+from civicsift.sources.tables import TEXT_TABLES, read_raw_table, table_path
 
 
 def raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -57,3 +59,280 @@ def clean_projects_register(spark: SparkSession, folder: str) -> DataFrame:
         return write_table(plans.clean_projects_register(staged, councils), "projects_register")
     finally:
         staged.unpersist()
+
+
+def _tables(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]:
+    return {t: raw(spark, folder, t) for t in names}
+
+
+def _councils(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean council register as a lazy plan (for reports that do not publish it)."""
+    return plans.clean_local_authorities(raw(spark, folder, "local_authorities"))
+
+
+def _staged(spark: SparkSession, folder: str) -> DataFrame:
+    return plans.stage_projects(raw(spark, folder, "projects_register"))
+
+
+def _spending(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.spending_measures(raw(spark, folder, "infrastructure_spending"))
+
+
+def _roads(spark: SparkSession, folder: str) -> DataFrame:
+    return one_row_per_key(plans.clean_road_conditions(raw(spark, folder, "road_conditions")), "record_id")
+
+
+def _deprivation(spark: SparkSession, folder: str) -> DataFrame:
+    return plans.clean_deprivation_score(raw(spark, folder, "deprivation_score"))
+
+
+def _projects(spark: SparkSession, folder: str) -> DataFrame:
+    register = plans.clean_projects_register(_staged(spark, folder), _councils(spark, folder))
+    return one_row_per_key(register, "project_id")
+
+
+# ---------------------------------------------------------------- council audits
+
+def preview_raw_councils(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.preview_raw_councils(raw(spark, folder, "local_authorities"))
+
+
+def council_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.council_duplicate_keys(raw(spark, folder, "local_authorities"))
+
+
+def council_duplicate_rows_ranked(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.council_duplicate_rows_ranked(raw(spark, folder, "local_authorities"))
+
+
+def council_name_padding_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.council_name_padding_audit(raw(spark, folder, "local_authorities"), side="both")
+
+
+def spending_duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.spending_duplicate_ids(raw(spark, folder, "infrastructure_spending"))
+
+
+def road_duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.road_duplicate_records(raw(spark, folder, "road_conditions"))
+
+
+def deprivation_duplicate_councils(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.deprivation_duplicate_councils(raw(spark, folder, "deprivation_score"))
+
+
+def project_duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.project_duplicate_ids(raw(spark, folder, "projects_register"))
+
+
+# ---------------------------------------------------------------- value profiles
+
+def region_alias_report(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.region_alias_report(_tables(spark, folder, profiling.REGION_TABLES))
+
+
+def date_format_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.date_format_mix(_tables(spark, folder, profiling.DATE_COLUMNS))
+
+
+def money_format_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.money_format_mix(_tables(spark, folder, profiling.MONEY_COLUMNS))
+
+
+def status_label_report(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.status_label_report(raw(spark, folder, "projects_register"))
+
+
+def cast_failure_report(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.cast_failure_report(_tables(spark, folder, profiling.CONVERSIONS))
+
+
+def whitespace_audit_all_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.whitespace_audit_all_columns(_tables(spark, folder, TEXT_TABLES))
+
+
+def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.null_profile(_tables(spark, folder, profiling.PROFILE_TABLES))
+
+
+def raw_schema_check(spark: SparkSession, folder: str) -> DataFrame:
+    schemas = {t: spark.read.parquet(table_path(folder, t)).schema for t in profiling.PROFILE_TABLES}
+    return profiling.raw_schema_check(spark, schemas)
+
+
+def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.exact_duplicate_rows(_tables(spark, folder, profiling.PROFILE_TABLES))
+
+
+def flag_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    staged = _staged(spark, folder)
+    register = plans.clean_projects_register(staged, _councils(spark, folder))
+    gap = checks.project_duration_gap(staged)
+    return (
+        profiling.flag_counts(_deprivation(spark, folder), "deprivation_score",
+                              ["imd_score_quality_flag", "imd_rank_quality_flag"])
+        .unionByName(profiling.flag_counts(
+            plans.clean_road_conditions(raw(spark, folder, "road_conditions")), "road_conditions",
+            ["survey_quality_flag"]))
+        .unionByName(profiling.flag_counts(
+            register, "projects_register", ["council_fk_flag", "status_duration_flag", "pct_complete_flag"]))
+        .unionByName(profiling.flag_counts(gap, "projects_register", ["duration_diff_flag"]))
+    )
+
+
+# ---------------------------------------------------------------- project checks
+
+def project_end_before_start(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.project_end_before_start(_staged(spark, folder))
+
+
+def project_planning_with_end_date(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.project_planning_with_end_date(_staged(spark, folder))
+
+
+def project_planning_with_progress(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.project_planning_with_progress(_staged(spark, folder))
+
+
+def project_pct_out_of_range(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.project_pct_out_of_range(_staged(spark, folder))
+
+
+def project_completed_missing_fields(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.project_completed_missing_fields(_staged(spark, folder))
+
+
+def project_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.project_rule_violations(_staged(spark, folder))
+
+
+def project_duration_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.project_duration_gap(_staged(spark, folder))
+
+
+def project_council_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.project_council_orphans(_staged(spark, folder), _councils(spark, folder))
+
+
+def project_quality_review(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.project_quality_review(_staged(spark, folder), _councils(spark, folder))
+
+
+# ---------------------------------------------------------------- cross-table checks
+
+def cross_table_region_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return crosscheck.cross_table_region_mismatch(
+        _tables(spark, folder, crosscheck.CHILD_TABLES), _councils(spark, folder))
+
+
+def cross_table_council_names(spark: SparkSession, folder: str) -> DataFrame:
+    return crosscheck.cross_table_council_names(
+        _tables(spark, folder, crosscheck.CHILD_TABLES), _councils(spark, folder))
+
+
+def council_fk_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return crosscheck.council_fk_coverage(
+        _tables(spark, folder, crosscheck.CHILD_TABLES), _councils(spark, folder))
+
+
+def council_region_id_check(spark: SparkSession, folder: str) -> DataFrame:
+    regions = plans.clean_region(raw(spark, folder, "regions"))
+    return crosscheck.council_region_id_check(_councils(spark, folder), regions)
+
+
+def region_population_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    regions = plans.clean_region(raw(spark, folder, "regions"))
+    return crosscheck.region_population_reconciliation(regions, _councils(spark, folder))
+
+
+# ---------------------------------------------------------------- analysis reports
+
+def region_spend_per_capita(spark: SparkSession, folder: str) -> DataFrame:
+    regions = plans.clean_region(raw(spark, folder, "regions"))
+    return reports.region_spend_per_capita(_spending(spark, folder), regions)
+
+
+def spend_by_deprivation_band(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.spend_by_deprivation_band(_spending(spark, folder), _deprivation(spark, folder))
+
+
+def budget_variance_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.budget_variance_by_category(_spending(spark, folder))
+
+
+def council_spend_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.council_spend_year_over_year(_spending(spark, folder))
+
+
+def funding_source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.funding_source_mix(_spending(spark, folder))
+
+
+def region_spend_inequality(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.region_spend_inequality(_spending(spark, folder), _councils(spark, folder))
+
+
+def road_condition_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.road_condition_by_region(_roads(spark, folder))
+
+
+def road_backlog_by_deprivation_band(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.road_backlog_by_deprivation_band(_roads(spark, folder), _deprivation(spark, folder))
+
+
+def top_backlog_councils_per_region(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_backlog_councils_per_region(_roads(spark, folder))
+
+
+def project_delay_by_contractor(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.project_delay_by_contractor(_projects(spark, folder))
+
+
+def project_cost_overrun_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.project_cost_overrun_by_type(_projects(spark, folder))
+
+
+def delay_reason_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.delay_reason_breakdown(_projects(spark, folder))
+
+
+def project_completion_timeliness(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.project_completion_timeliness(_projects(spark, folder))
+
+
+def council_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.council_scorecard(
+        _councils(spark, folder), _deprivation(spark, folder), _spending(spark, folder),
+        _roads(spark, folder), _projects(spark, folder),
+    )
+
+
+# ---------------------------------------------------------------- statistics
+
+def deprivation_rank_check(spark: SparkSession, folder: str) -> DataFrame:
+    return statistics.deprivation_rank_check(_deprivation(spark, folder))
+
+
+def deprivation_domain_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return statistics.deprivation_domain_correlation(_deprivation(spark, folder))
+
+
+def spend_variance_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return statistics.spend_variance_outliers(_spending(spark, folder))
+
+
+def approx_distinct_councils(spark: SparkSession, folder: str) -> DataFrame:
+    names = ["local_authorities"] + crosscheck.CHILD_TABLES
+    return statistics.approx_distinct_councils(_tables(spark, folder, names), names)
+
+
+def approx_backlog_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return statistics.approx_backlog_quantiles(_roads(spark, folder))
+
+
+def approx_top_contractors(spark: SparkSession, folder: str) -> DataFrame:
+    return statistics.approx_top_contractors(raw(spark, folder, "projects_register"))
+
+
+def stratified_audit_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return statistics.stratified_audit_sample(raw(spark, folder, "infrastructure_spending"), seed=17)

@@ -61,6 +61,15 @@ def exact_duplicate_summary(df: DataFrame) -> DataFrame:
     )
 
 
-def one_row_per(df: DataFrame, key: str) -> DataFrame:
-    """One row per key for tables whose rows sharing a key are exact copies."""
-    return df.dropDuplicates([key])
+def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
+    """One row per key, for tables whose rows sharing a key are copies.
+
+    The survivor is the smallest row (all columns compared), so the choice is
+    deterministic; the aggregate is partial before the shuffle, so a key with
+    many copies sends one candidate per map task.
+    """
+    others = [c for c in df.columns if c != key]
+    if not others:
+        return df.select(key).distinct()
+    best = df.groupBy(key).agg(F.min(F.struct(*others)).alias("_row"))
+    return best.select(key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
