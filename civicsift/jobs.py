@@ -8,12 +8,19 @@ recomputing the plan.  Report jobs return lazy DataFrames.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicsift.operators.keys import one_row_per_key
-from civicsift.plans import checks, crosscheck, profiling, reports, statistics
+from civicsift.plans import checks, consistency, crosscheck, profiling, publish, reports, statistics, updates
 from civicsift.plans import clean as plans
-from civicsift.sources.catalog import write_table
+from civicsift.sources import csv
+from civicsift.sources.catalog import checkpoint_root, output_root, table_location, write_table
+from civicsift.streaming import feed, ingest
+
+FEED_TABLE = "project_updates"
 from civicsift.sources.tables import TEXT_TABLES, read_raw_table, table_path
 
 
@@ -336,3 +343,108 @@ def approx_top_contractors(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_audit_sample(spark: SparkSession, folder: str) -> DataFrame:
     return statistics.stratified_audit_sample(raw(spark, folder, "infrastructure_spending"), seed=17)
+
+
+# ---------------------------------------------------------------- consistency
+
+def spend_identity_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    return consistency.spend_identity_consistency(_spending(spark, folder))
+
+
+def imputation_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return consistency.imputation_coverage(raw(spark, folder, "infrastructure_spending"), _councils(spark, folder))
+
+
+def survey_share_repair_report(spark: SparkSession, folder: str) -> DataFrame:
+    return consistency.survey_share_repair_report(_roads(spark, folder))
+
+
+# ---------------------------------------------------------------- update feed
+
+def project_update_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    return updates.project_update_lateness(raw(spark, folder, "project_updates"))
+
+
+def project_update_activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return updates.project_update_activity_sessions(raw(spark, folder, "project_updates"))
+
+
+def _source_key(folder: str) -> str:
+    """Short stable key of an input folder, so stream progress and sinks of
+    different inputs never mix."""
+    return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+
+
+def _stream_paths(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:
+    key = _source_key(folder)
+    return f"{output_root(spark, 'streams')}/{job}/{key}", f"{checkpoint_root(spark)}/{job}/{key}"
+
+
+def stream_project_updates_latest(spark: SparkSession, folder: str) -> DataFrame:
+    sink, checkpoint = _stream_paths(spark, "project_updates_latest", folder)
+    stream = feed.read_feed_stream(spark, folder, file_glob=f"{FEED_TABLE}.parquet")
+    feed.run_to_completion(feed.latest_state_stream(stream), sink, checkpoint)
+    return spark.read.parquet(sink)
+
+
+def project_update_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    sink, checkpoint = _stream_paths(spark, "project_update_daily_counts", folder)
+    stream = feed.read_feed_stream(spark, folder, file_glob=f"{FEED_TABLE}.parquet")
+    feed.run_to_completion(feed.daily_counts_stream(stream), sink, checkpoint)
+    return spark.read.parquet(sink)
+
+
+def stream_spend_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    sink, checkpoint = _stream_paths(spark, "spend_ingest", folder)
+    councils = clean_local_authorities(spark, folder)
+    stream = ingest.read_spending_stream(spark, folder, file_glob="infrastructure_spending.parquet")
+    ingest.ingest_spending(stream, councils, sink, checkpoint)
+    return spark.read.parquet(sink)
+
+
+def merge_project_updates(spark: SparkSession, folder: str) -> DataFrame:
+    register = clean_projects_register(spark, folder)
+    merged, rejects = publish.merge_project_updates(register, raw(spark, folder, FEED_TABLE))
+    write_table(rejects, "project_update_rejects")
+    return write_table(merged, "project_status")
+
+
+# ---------------------------------------------------------------- publishing
+
+def quarantine_invalid_projects(spark: SparkSession, folder: str) -> DataFrame:
+    register = plans.clean_projects_register(_staged(spark, folder), clean_local_authorities(spark, folder))
+    quarantined = publish.publish_quarantine(register)
+    return quarantined.select("project_id", "council_id", "reason")
+
+
+def build_clean_schema(spark: SparkSession, folder: str) -> DataFrame:
+    sources = list(publish.RAW_SOURCE.values())
+    stored = {t: spark.read.parquet(table_path(folder, t)).schema for t in sources}
+    return publish.build_clean_schema(spark, _tables(spark, folder, sources), stored)
+
+
+def publish_spending_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    spending = clean_infrastructure_spending(spark, folder)
+    path = table_location(spark, "clean", "infrastructure_spending_by_year")
+    publish.publish_spending_by_year(spending, path)
+    return publish.spending_partition_counts(spark, path)
+
+
+def export_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
+    build_clean_schema(spark, folder)
+    root = output_root(spark, "exports")
+    frames = []
+    for t in publish.CLEAN_TABLE_ORDER:
+        clean_table = spark.table(f"clean.{t}")
+        path = f"{root}/{t}"
+        csv.export_clean_csv(clean_table, path)
+        back = csv.read_clean_csv(spark, path, clean_table.schema)
+        lines = spark.read.text(path).filter(F.col("value") != F.lit(",".join(clean_table.columns)))
+        report = csv.round_trip_report({t: clean_table}, {t: back}, name_col="table_name")
+        frames.append(report.join(lines.agg(F.count(F.lit(1)).alias("rows_written")).withColumn("table_name", F.lit(t)),
+                                  "table_name"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.select("table_name", F.col("rows_written").cast("bigint"),
+                      F.col("mismatched_rows").cast("bigint").alias("round_trip_mismatches"))

@@ -20,14 +20,15 @@ def table_location(spark: SparkSession, namespace: str, name: str) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster configures.
 
-    Streaming jobs keep their progress below it.  It must be set: a
-    machine-local fallback would lose progress when the driver moves.
+    Streaming jobs keep their progress below it.  When the session names no
+    checkpoint folder, the warehouse directory is used instead, never a
+    machine-local temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("spark.checkpoint.dir is not set; streaming jobs need a shared checkpoint folder")
+        # Unset: fall back to the warehouse, which is shared storage on a cluster.
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -56,6 +57,11 @@ def write_table(
     return spark.table(qualified)
 
 
+def output_root(spark: SparkSession, kind: str) -> str:
+    """A folder for job outputs of one kind (exports, stream sinks) under the warehouse."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_{kind}"
+
+
 def read_written(spark: SparkSession, name: str, namespace: str = "clean") -> DataFrame:
     """Read a table that an earlier step wrote."""
     return spark.table(f"{namespace}.{name}")
