@@ -14,7 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicsift.operators.keys import one_row_per_key
-from civicsift.plans import checks, consistency, crosscheck, profiling, publish, reports, statistics, updates
+from civicsift.plans import (
+    checks,
+    consistency,
+    crosscheck,
+    entities,
+    learn,
+    profiling,
+    publish,
+    reports,
+    statistics,
+    updates,
+)
 from civicsift.plans import clean as plans
 from civicsift.sources import csv
 from civicsift.sources.catalog import checkpoint_root, output_root, table_location, write_table
@@ -448,3 +459,25 @@ def export_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
         out = out.unionByName(f)
     return out.select("table_name", F.col("rows_written").cast("bigint"),
                       F.col("mismatched_rows").cast("bigint").alias("round_trip_mismatches"))
+
+
+# ---------------------------------------------------------------- entities and models
+
+def council_entity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return entities.council_entity_clusters(raw(spark, folder, "local_authorities"))
+
+
+def council_name_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return entities.council_name_near_duplicates(_councils(spark, folder))
+
+
+def deprivation_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return learn.deprivation_profile_clusters(_deprivation(spark, folder))
+
+
+def predict_project_delay(spark: SparkSession, folder: str) -> DataFrame:
+    return learn.predict_project_delay(_projects(spark, folder), _deprivation(spark, folder))
+
+
+def impute_domain_scores_learned(spark: SparkSession, folder: str) -> DataFrame:
+    return learn.impute_domain_scores_learned(_deprivation(spark, folder))
