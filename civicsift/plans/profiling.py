@@ -192,7 +192,11 @@ def _int_commas(c: str) -> Column:
 
 
 def _dec(p: int, s: int):
-    return lambda c: decimal_read(c, p, s)
+    def read(c: str) -> Column:
+        return decimal_read(c, p, s)
+
+    read.precision_scale = (p, s)
+    return read
 
 
 # How each cleaning job converts each raw column that feeds a typed output.
