@@ -64,10 +64,17 @@ def exact_duplicate_summary(df: DataFrame) -> DataFrame:
 def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
     """One row per key, for tables whose rows sharing a key are copies.
 
-    The survivor is the smallest row (all columns compared), so the choice is
-    deterministic; the aggregate is partial before the shuffle, so a key with
-    many copies sends one candidate per map task.
+    ``dropDuplicates`` keeps any one copy; since the copies are equal, the
+    result does not depend on which.  It plans as a partial-then-final
+    aggregate, so a key with many copies sends one row per map task, and
+    columns that later steps do not use are pruned before the shuffle.
     """
+    return df.dropDuplicates([key])
+
+
+def smallest_row_per_key(df: DataFrame, key: str) -> DataFrame:
+    """One row per key when rows sharing the key may differ: the smallest row
+    (all columns compared, NULL first), so the choice is deterministic."""
     others = [c for c in df.columns if c != key]
     if not others:
         return df.select(key).distinct()

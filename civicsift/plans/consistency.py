@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from civicsift.operators.imputation import impute_budget_identity
 from civicsift.operators.joins import impute_ratio_from_lookup
-from civicsift.operators.keys import one_row_per_key
+from civicsift.operators.keys import smallest_row_per_key
 from civicsift.plans.clean import ROAD_SCORE_WEIGHTS, ROAD_SHARES, type_spending
 
 # Allowed gap of the variance identity (money) and the utilisation identity (percent).
@@ -51,7 +51,7 @@ def imputation_coverage(raw_spending: DataFrame, councils: DataFrame) -> DataFra
         filled, councils, F.col("council_id"), "council_id", "spend_per_capita_GBP",
         F.col("_actual_candidate"), "population_2021",
     )
-    per_id = one_row_per_key(
+    per_id = smallest_row_per_key(
         joined.select("spend_id", *MEASURES, *[f"_obs_{m}" for m in MEASURES]), "spend_id"
     )
     aggs = [F.count(F.lit(1)).alias("_rows")]

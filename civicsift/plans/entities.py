@@ -75,15 +75,36 @@ def deletion_variants(s: Column, depth: int = NEAR_DUPLICATE_DISTANCE) -> Column
 
 
 def council_name_near_duplicates(councils: DataFrame, max_distance: int = NEAR_DUPLICATE_DISTANCE) -> DataFrame:
+    """Pairs of different normalised council names in one region within
+    ``max_distance`` edits.
+
+    Names sharing a deletion variant are candidates.  The candidate join runs
+    on 64-bit hashes of (region, variant) and on name ids rather than on the
+    strings, which keeps the shuffle narrow; a hash collision can only add a
+    candidate, which the exact edit-distance check then drops, so no pair is
+    lost.
+    """
     names = councils.select(
         F.col("region_name"), normalised_name("council_name").alias("name")
-    ).filter(F.col("region_name").isNotNull() & F.col("name").isNotNull()).distinct()
-    keyed = names.select("region_name", "name", F.explode(deletion_variants(F.col("name"), max_distance)).alias("key"))
-    a = keyed.select("region_name", "key", F.col("name").alias("name_a"))
-    b = keyed.select("region_name", "key", F.col("name").alias("name_b"))
-    candidates = a.join(b, ["region_name", "key"]).filter(F.col("name_a") < F.col("name_b")) \
-        .select("region_name", "name_a", "name_b").distinct()
-    scored = candidates.withColumn("distance", F.levenshtein("name_a", "name_b"))
+    ).filter(F.col("region_name").isNotNull() & F.col("name").isNotNull()).distinct() \
+        .withColumn("name_id", F.xxhash64("region_name", "name"))
+    keyed = names.select(
+        "name_id",
+        F.explode(F.transform(deletion_variants(F.col("name"), max_distance),
+                              lambda v: F.xxhash64(F.col("region_name"), v))).alias("key"),
+    )
+    a = keyed.select("key", F.col("name_id").alias("id_a"))
+    b = keyed.select("key", F.col("name_id").alias("id_b"))
+    candidates = a.join(b, "key").filter(F.col("id_a") < F.col("id_b")).select("id_a", "id_b").distinct()
+    left = names.select(F.col("name_id").alias("id_a"), F.col("region_name"), F.col("name").alias("_a"))
+    right = names.select(F.col("name_id").alias("id_b"), F.col("region_name").alias("_rb"), F.col("name").alias("_b"))
+    pairs = candidates.join(left, "id_a").join(right, "id_b").filter(F.col("region_name") == F.col("_rb"))
+    scored = pairs.select(
+        "region_name",
+        F.least("_a", "_b").alias("name_a"),
+        F.greatest("_a", "_b").alias("name_b"),
+        F.levenshtein("_a", "_b", max_distance).alias("distance"),
+    )
     return scored.filter(F.col("distance").between(1, max_distance)).select(
         "region_name", "name_a", "name_b", F.col("distance").cast("int")
     )
