@@ -13,6 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicsift.operators.joins import find_hot_keys
 from civicsift.operators.keys import one_row_per_key
 from civicsift.plans import (
     checks,
@@ -62,7 +63,9 @@ def clean_road_conditions(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_infrastructure_spending(spark: SparkSession, folder: str) -> DataFrame:
     councils = clean_local_authorities(spark, folder)
-    spending = plans.clean_infrastructure_spending(raw(spark, folder, "infrastructure_spending"), councils)
+    returns = raw(spark, folder, "infrastructure_spending")
+    hot = find_hot_keys(returns, F.trim("council_id"))
+    spending = plans.clean_infrastructure_spending(returns, councils, hot_councils=hot)
     return write_table(spending, "infrastructure_spending")
 
 

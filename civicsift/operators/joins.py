@@ -8,7 +8,7 @@ known to be hot.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -55,13 +55,68 @@ def impute_ratio_from_lookup(
     denominator: str,
     scale: int = 2,
     result_type: str = "decimal(10,2)",
+    row_id: Column | None = None,
+    hot_keys: list | None = None,
 ) -> DataFrame:
     """Left join to ``dim`` and fill a missing ``target`` with
     round(numerator / dim.denominator, scale).  Unmatched rows are kept; each
-    matching ``dim`` row gives one output row."""
+    matching ``dim`` row gives one output row.  With ``hot_keys`` (and a
+    ``row_id``), the rows of those keys are salted over several tasks."""
     lookup = dim.select(F.col(dim_key).alias("_lk"), F.col(denominator).alias("_den"))
-    joined = df.join(lookup, df_key == F.col("_lk"), "left")
+    if hot_keys:
+        joined = salted_left_join(df, lookup, df_key, "_lk", row_id, hot_keys)
+    else:
+        joined = df.join(lookup, df_key == F.col("_lk"), "left")
     fill = F.round(F.try_divide(numerator, F.col("_den")), scale)
     return joined.withColumn(
         target, F.coalesce(F.col(target), fill.try_cast(result_type)).try_cast(result_type)
     ).drop("_lk", "_den")
+
+
+# Share of all rows from which a key counts as hot, and the number of salt
+# buckets a hot key's rows are spread over.
+HOT_KEY_SHARE = 1 / 64
+SALT_BUCKETS = 32
+
+
+def find_hot_keys(df: DataFrame, key: Column, share: float = HOT_KEY_SHARE) -> list:
+    """Keys holding at least ``share`` of the rows (NULL keys excluded).
+
+    The per-key counts are a partial-then-final aggregate; at most
+    ``1 / share`` keys can qualify, so the collected list is bounded.
+    """
+    counts = df.select(key.alias("_k")).filter(F.col("_k").isNotNull()).groupBy("_k").agg(
+        F.count(F.lit(1)).alias("_n"))
+    total = F.sum("_n").over(Window.partitionBy())
+    hot = counts.withColumn("_t", total).filter(F.col("_n") >= F.col("_t") * share).select("_k")
+    return [r[0] for r in hot.collect()]
+
+
+def salted_left_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    fact_key: Column,
+    dim_key: str,
+    row_id: Column,
+    hot_keys: list,
+    buckets: int = SALT_BUCKETS,
+) -> DataFrame:
+    """Left join that spreads the rows of hot keys over ``buckets`` tasks.
+
+    A fact row of a hot key gets a salt from a hash of its ``row_id`` (stable
+    across task retries); the dimension rows of hot keys are repeated once per
+    salt.  Other keys keep salt 0, so only the few hot keys' dimension rows are
+    replicated.  Results equal a plain left join on the key.
+    """
+    if not hot_keys:
+        return fact.join(dim, fact_key == F.col(dim_key), "left")
+    hot = F.array(*[F.lit(k) for k in hot_keys])
+    fact_salt = F.when(F.array_contains(hot, fact_key), F.pmod(F.xxhash64(row_id), F.lit(buckets))).otherwise(0)
+    salted_fact = fact.withColumn("_salt", fact_salt.cast("int"))
+    dim_salts = F.when(F.array_contains(hot, F.col(dim_key)), F.sequence(F.lit(0), F.lit(buckets - 1))) \
+        .otherwise(F.array(F.lit(0)))
+    salted_dim = dim.withColumn("_dsalt", F.explode(dim_salts))
+    joined = salted_fact.join(
+        salted_dim, (fact_key == F.col(dim_key)) & (F.col("_salt") == F.col("_dsalt")), "left"
+    )
+    return joined.drop("_salt", "_dsalt")

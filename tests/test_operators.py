@@ -156,3 +156,19 @@ def test_orphans_equal_broken_flags(spark):
     assert flagged.count() == child.count()
     broken = sorted(r.id for r in flagged.filter(F.col("f") == "Invalid - Broken FK").collect())
     assert orphans == broken == ["c2", "c3"]
+
+
+def test_salted_join_equals_plain_join(spark):
+    from civicsift.operators.joins import find_hot_keys, salted_left_join
+
+    # Made-up rows: key "h" holds most rows, "x" has two dimension rows, NULL keys never match.
+    fact = spark.createDataFrame([(i, "h" if i % 5 else ("x" if i % 2 else None)) for i in range(400)],
+                                 "rid int, k string")
+    dim = spark.createDataFrame([("h", 1), ("x", 2), ("x", 3), ("z", 4)], "dk string, v int")
+    hot = find_hot_keys(fact, F.col("k"), share=0.5)
+    assert hot == ["h"]
+    salted = salted_left_join(fact, dim, F.col("k"), "dk", F.col("rid"), hot, buckets=8)
+    plain = fact.join(dim, F.col("k") == F.col("dk"), "left")
+    cols = ["rid", "k", "dk", "v"]
+    assert sorted(map(tuple, salted.select(cols).collect()), key=repr) == \
+        sorted(map(tuple, plain.select(cols).collect()), key=repr)
