@@ -380,7 +380,10 @@ def project_update_lateness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def project_update_activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    return updates.project_update_activity_sessions(raw(spark, folder, "project_updates"))
+    sink, checkpoint = _stream_paths(spark, "project_update_activity_days", folder)
+    stream = feed.read_feed_stream(spark, folder, file_glob=f"{FEED_TABLE}.parquet")
+    feed.run_to_completion(feed.activity_days_stream(stream), sink, checkpoint)
+    return updates.sessions_from_days(spark.read.parquet(sink))
 
 
 def _source_key(folder: str) -> str:

@@ -58,14 +58,21 @@ def project_update_lateness(feed: DataFrame) -> DataFrame:
     ).withColumn("late_share", F.col("late_updates") / F.col("updates"))
 
 
-def project_update_activity_sessions(feed: DataFrame, gap_days: int = SESSION_GAP_DAYS) -> DataFrame:
-    """Reporting sessions per project: a gap of more than ``gap_days`` days
-    between consecutive updates starts a new session."""
-    rows = distinct_updates(feed)
-    days = rows.groupBy("project_id", utc_day("reported_at").alias("_day")).agg(
+def activity_days(updates: DataFrame) -> DataFrame:
+    """Per (project, UTC day): first and last report time and number of updates."""
+    return updates.groupBy("project_id", utc_day("reported_at").alias("_day")).agg(
         F.min("reported_at").alias("_first"), F.max("reported_at").alias("_last"),
         F.count(F.lit(1)).alias("_n"),
     )
+
+
+def sessions_from_days(days: DataFrame, gap_days: int = SESSION_GAP_DAYS) -> DataFrame:
+    """Sessions from per-(project, day) activity: a gap of more than
+    ``gap_days`` days between consecutive updates starts a new session.
+
+    Updates within one day are never more than a day apart, so the gaps that
+    matter all lie between consecutive active days.
+    """
     w = Window.partitionBy("project_id").orderBy("_first")
     gap = F.expr(f"INTERVAL {gap_days} DAYS")
     starts = days.withColumn("_prev_last", F.lag("_last").over(w)).withColumn(
@@ -77,6 +84,11 @@ def project_update_activity_sessions(feed: DataFrame, gap_days: int = SESSION_GA
     ).drop("_session")
 
 
+def project_update_activity_sessions(feed: DataFrame, gap_days: int = SESSION_GAP_DAYS) -> DataFrame:
+    """Reporting sessions per project from the whole feed (batch)."""
+    return sessions_from_days(activity_days(distinct_updates(feed)), gap_days)
+
+
 def latest_update_state(updates: DataFrame) -> DataFrame:
     """Latest state per project from distinct updates: the update with the
     greatest reported_at, ties by greatest update_id, as one max-of-struct

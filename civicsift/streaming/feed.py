@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicsift.plans.updates import LATE_AFTER_HOURS, lag_hours, update_values, utc_day
+from civicsift.plans.updates import LATE_AFTER_HOURS, activity_days, lag_hours, update_values, utc_day
 from civicsift.sources.tables import raw_schema
 
 
@@ -84,3 +84,11 @@ def daily_counts_stream(feed: DataFrame) -> DataFrame:
         "day", F.col("accepted").cast("bigint"), F.col("late_dropped").cast("bigint"),
         F.size("_projects").cast("bigint").alias("projects"),
     )
+
+
+def activity_days_stream(feed: DataFrame) -> DataFrame:
+    """Per (trimmed project, UTC day) first and last report and update count,
+    kept as streaming state.  The feed spans a fixed period, so this state is
+    bounded by projects times days however many updates arrive."""
+    unique = feed.dropDuplicates(["update_id"]).withColumn("project_id", F.trim("project_id"))
+    return activity_days(unique)

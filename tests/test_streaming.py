@@ -69,3 +69,33 @@ def test_spend_ingest_writes_each_row_once(spark, sf001):
     stream = ingest.read_spending_stream(spark, source)
     ingest.ingest_spending(stream, councils, sink, checkpoint)
     assert _rows(spark.read.parquet(sink)) == _rows(clean.clean_infrastructure_spending(raw, councils))
+
+
+def test_activity_days_stream_gives_batch_sessions(spark, sf001):
+    from civicsift.plans.updates import project_update_activity_sessions, sessions_from_days
+
+    updates = read_raw_table(spark, sf001, "project_updates")
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    parts = _split_into_files(updates, f"{scratch}/staging", 3, "update_id")
+    source, sink, checkpoint = f"{scratch}/source", f"{scratch}/sink", f"{scratch}/checkpoint"
+    for p in parts:
+        spark.read.parquet(p).write.mode("append").parquet(source)
+        stream = feed.read_feed_stream(spark, source)
+        feed.run_to_completion(feed.activity_days_stream(stream), sink, checkpoint)
+    got = sessions_from_days(spark.read.parquet(sink))
+    assert _rows(got) == _rows(project_update_activity_sessions(updates))
+
+
+def test_sessions_split_after_more_than_thirty_days(spark):
+    import datetime as dt
+
+    from civicsift.plans.updates import project_update_activity_sessions
+
+    t0 = dt.datetime(2023, 1, 1, 12, 0, 0)
+    # Made-up updates: exactly 30 days stays in the session, 30 days and 1 second does not.
+    rows = [(1, " P1", t0), (2, "P1", t0 + dt.timedelta(days=30)), (3, "P1", t0 + dt.timedelta(days=60, seconds=1)),
+            (3, "P1", t0 + dt.timedelta(days=60, seconds=1)), (4, "P2", t0)]
+    df = spark.createDataFrame(rows, "update_id bigint, project_id string, reported_at timestamp") \
+        .withColumn("received_at", F.col("reported_at"))
+    got = sorted((r.project_id, r.session_start, r.updates) for r in project_update_activity_sessions(df).collect())
+    assert got == [("P1", t0, 2), ("P1", t0 + dt.timedelta(days=60, seconds=1), 1), ("P2", t0, 1)]
