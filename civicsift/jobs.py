@@ -25,6 +25,7 @@ from civicsift.plans import (
     publish,
     reports,
     statistics,
+    trends,
     updates,
 )
 from civicsift.plans import clean as plans
@@ -487,3 +488,17 @@ def predict_project_delay(spark: SparkSession, folder: str) -> DataFrame:
 
 def impute_domain_scores_learned(spark: SparkSession, folder: str) -> DataFrame:
     return learn.impute_domain_scores_learned(_deprivation(spark, folder))
+
+
+# ---------------------------------------------------------------- trends
+
+def council_spend_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.council_spend_concentration(_spending(spark, folder), _councils(spark, folder))
+
+
+def deprivation_band_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.deprivation_band_drift(_deprivation(spark, folder))
+
+
+def road_condition_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.road_condition_trend(_roads(spark, folder))

@@ -27,7 +27,7 @@ from civicsift.operators.audits import audit_whitespace
 from civicsift.operators.keys import exact_duplicate_summary, find_duplicate_keys, rank_duplicates
 from civicsift.operators.preview import preview
 from civicsift.plans.clean import DOMAIN_SCORES, ROAD_SHARES, council_keep_order
-from civicsift.sources.tables import RAW_COLUMNS, RAW_TYPES, TEXT_TABLES, raw_schema
+from civicsift.sources.tables import RAW_COLUMNS, TEXT_TABLES, raw_schema
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
