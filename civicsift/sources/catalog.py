@@ -20,15 +20,23 @@ def table_location(spark: SparkSession, namespace: str, name: str) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster configures.
 
-    Streaming jobs keep their progress below it.  When the session names no
-    checkpoint folder, the warehouse directory is used instead, never a
-    machine-local temporary folder.
+    Streaming jobs keep their progress below it, and ``DataFrame.checkpoint``
+    writes there.  When the session names no checkpoint folder, one below the
+    warehouse directory is set, never a machine-local temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = None
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if not root:
-        # Unset: fall back to the warehouse, which is shared storage on a cluster.
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
+        spark.conf.set("spark.checkpoint.dir", root)
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -172,3 +172,32 @@ def test_salted_join_equals_plain_join(spark):
     cols = ["rid", "k", "dk", "v"]
     assert sorted(map(tuple, salted.select(cols).collect()), key=repr) == \
         sorted(map(tuple, plain.select(cols).collect()), key=repr)
+
+
+def test_council_dedupe_quirks(spark):
+    from civicsift.plans.clean import clean_local_authorities
+    from civicsift.sources.tables import raw_schema
+
+    def row(cid, name, pop, year):
+        return (cid, name, "RG01", "London", "England", pop, "10.0", "Urban", "1", "5", year)
+
+    # Made-up council rows.  Same id and year: '99,000' sorts after '100,000' as
+    # text, so it wins.  An id with a leading space is a separate council; a
+    # trailing space is not.  NULL ids collapse to one row.
+    rows = [
+        row("LA1", "A Council", "100,000", "1990"), row("LA1 ", "A Council", "99,000", "1990"),
+        row(" LA2", "B Council", "5", "1990"), row("LA2", "B Council", "6", "1980"),
+        row(None, "C Council", "1", "1970"), row(None, "D Council", "2", "1970"),
+        row("LA3", "LEICESTER CITY COUNCIL  ", "n/a", "TBC"), row("LA4", " LEICESTER CITY COUNCIL", "7", "2000"),
+    ]
+    out = clean_local_authorities(spark.createDataFrame(rows, raw_schema("local_authorities")))
+    got = sorted(((r.council_id, r.council_name, r.population_2021, r.year_established) for r in out.collect()),
+                 key=repr)
+    assert got == sorted([
+        ("LA1", "A Council", 99000, 1990),
+        ("LA2", "B Council", 5, 1990),
+        ("LA2", "B Council", 6, 1980),
+        (None, "D Council", 2, 1970),
+        ("LA3", "Leicester City Council", None, None),
+        ("LA4", " LEICESTER CITY COUNCIL", 7, 2000),
+    ], key=repr)
