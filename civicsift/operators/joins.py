@@ -8,7 +8,7 @@ known to be hot.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -85,10 +85,10 @@ def find_hot_keys(df: DataFrame, key: Column, share: float = HOT_KEY_SHARE) -> l
     The per-key counts are a partial-then-final aggregate; at most
     ``1 / share`` keys can qualify, so the collected list is bounded.
     """
-    counts = df.select(key.alias("_k")).filter(F.col("_k").isNotNull()).groupBy("_k").agg(
-        F.count(F.lit(1)).alias("_n"))
-    total = F.sum("_n").over(Window.partitionBy())
-    hot = counts.withColumn("_t", total).filter(F.col("_n") >= F.col("_t") * share).select("_k")
+    keys = df.select(key.alias("_k")).filter(F.col("_k").isNotNull())
+    counts = keys.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
+    total = keys.select(F.count(F.lit(1))).scalar()
+    hot = counts.filter(F.col("_n") >= total * share).select("_k")
     return [r[0] for r in hot.collect()]
 
 

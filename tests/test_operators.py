@@ -201,3 +201,31 @@ def test_council_dedupe_quirks(spark):
         ("LA3", "Leicester City Council", None, None),
         ("LA4", " LEICESTER CITY COUNCIL", 7, 2000),
     ], key=repr)
+
+
+def test_spending_per_capita_uses_recomputed_actual(spark):
+    from civicsift.plans.clean import clean_infrastructure_spending
+    from civicsift.sources.tables import raw_schema
+
+    # Made-up spending returns and councils.
+    def ret(sid, cid, b, a, v, s, p):
+        return (sid, cid, "X Council", "London", "2021", "Roads", b, a, v, s, p, "Grant")
+
+    spend = spark.createDataFrame([
+        ret("S1", "LA1", "1000", "1200", "100", None, None),
+        ret("S2", "LA2", "1000", "1100", None, None, None),
+        ret("S3", "LA3", "1000", "1100", None, None, None),
+        ret("S4", "LA9", "1000", "1100", None, None, None),
+        ret("S5", None, "£1,000", "1100", "£100", "12.5", None),
+    ], raw_schema("infrastructure_spending"))
+    councils = spark.createDataFrame([("LA1", 100), ("LA2", None), ("LA3", 0)], "council_id string, population_2021 int")
+    for hot in (None, ["LA1"]):
+        out = {r.spend_id: r for r in clean_infrastructure_spending(spend, councils, hot_councils=hot).collect()}
+        assert out["S1"].actual_spend_GBP == D("1200.00")
+        assert out["S1"].pct_budget_utilised == D("120.0")
+        assert out["S1"].spend_per_capita_GBP == D("11.00")
+        assert out["S2"].spend_per_capita_GBP is None
+        assert out["S3"].spend_per_capita_GBP is None
+        assert out["S4"].spend_per_capita_GBP is None and out["S4"].variance_GBP == D("100.00")
+        assert out["S5"].variance_GBP == D("100.00") and out["S5"].spend_per_capita_GBP == D("12.50")
+        assert out["S5"].council_id is None
