@@ -31,13 +31,14 @@ from civicsift.plans import (
 from civicsift.plans import clean as plans
 from civicsift.sources import csv
 from civicsift.sources.catalog import checkpoint_root, output_root, table_location, write_table
+from civicsift.sources.tables import TEXT_TABLES, read_raw_table, table_path
 from civicsift.streaming import feed, ingest
 
 FEED_TABLE = "project_updates"
-from civicsift.sources.tables import TEXT_TABLES, read_raw_table, table_path
 
 
 def raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """One raw table of ``folder``, read with its expected schema."""
     return read_raw_table(spark, folder, table)
 
 

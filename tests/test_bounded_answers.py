@@ -159,9 +159,10 @@ def test_stratified_sample_bounds_and_reproducible(spark, sf001):
 def test_delay_model_reports_holdout_accuracy(spark, sf001):
     projects = jobs._projects(spark, sf001)
     features = learn.delay_features(projects, jobs._deprivation(spark, sf001))
-    _, rmse, baseline = learn.fit_delay_model(features)
+    _, name, rmse, baseline = learn.fit_delay_model(features)
+    assert name in {"mean", "ridge", "boosted_trees"}
     assert math.isfinite(rmse) and rmse > 0
-    assert rmse <= baseline * 1.1
+    assert rmse <= baseline * 1.05
     out = jobs.predict_project_delay(spark, sf001)
     missing = projects.filter(F.col("delay_months").isNull()).count()
     assert out.count() == missing
