@@ -423,9 +423,11 @@ def stream_spend_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_project_updates(spark: SparkSession, folder: str) -> DataFrame:
     register = clean_projects_register(spark, folder)
-    merged, rejects = publish.merge_project_updates(register, raw(spark, folder, FEED_TABLE))
-    write_table(rejects, "project_update_rejects")
-    return write_table(merged, "project_status")
+    checkpoint_root(spark)
+    state_path = table_location(spark, "clean", "project_state")
+    rejects_path = table_location(spark, "clean", "project_update_rejects")
+    publish.publish_project_state(register, [raw(spark, folder, FEED_TABLE)], state_path, rejects_path)
+    return publish.project_status_view(spark.read.parquet(state_path))
 
 
 # ---------------------------------------------------------------- publishing

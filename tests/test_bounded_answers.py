@@ -197,3 +197,21 @@ def test_council_upsert_any_split_equals_register(spark, sf001, split):
     got = load_council_batches(batches, namespace="upsert_test")
     want = clean.clean_local_authorities(raw)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_merge_batches_in_any_order_match_one_merge(spark, sf001):
+    import tempfile
+
+    from civicsift.plans.publish import merge_project_updates, project_status_view, publish_project_state
+
+    register = jobs._projects(spark, sf001)
+    feed = read_raw_table(spark, sf001, "project_updates")
+    whole, rejects = merge_project_updates(register, feed)
+    odd = F.pmod(F.col("update_id"), F.lit(3))
+    batches = [feed.filter(odd == 2), feed.filter(odd == 0), feed.filter(odd == 1), feed.filter(odd == 0)]
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    publish_project_state(register, batches, f"{scratch}/state", f"{scratch}/rejects")
+    got = project_status_view(spark.read.parquet(f"{scratch}/state"))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
+    assert spark.read.parquet(f"{scratch}/rejects").select("update_id").distinct().count() == \
+        rejects.select("update_id").distinct().count()
