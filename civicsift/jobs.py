@@ -30,7 +30,13 @@ from civicsift.plans import (
 )
 from civicsift.plans import clean as plans
 from civicsift.sources import csv
-from civicsift.sources.catalog import checkpoint_root, output_root, table_location, write_table
+from civicsift.sources.catalog import (
+    checkpoint_root,
+    output_root,
+    register_location,
+    table_location,
+    write_table,
+)
 from civicsift.sources.tables import TEXT_TABLES, read_raw_table, table_path
 from civicsift.streaming import feed, ingest
 
@@ -403,7 +409,7 @@ def stream_project_updates_latest(spark: SparkSession, folder: str) -> DataFrame
     sink, checkpoint = _stream_paths(spark, "project_updates_latest", folder)
     stream = feed.read_feed_stream(spark, folder, file_glob=f"{FEED_TABLE}.parquet")
     feed.run_to_completion(feed.latest_state_stream(stream), sink, checkpoint)
-    return spark.read.parquet(sink)
+    return register_location(spark, "project_updates_latest", sink)
 
 
 def project_update_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -418,7 +424,7 @@ def stream_spend_ingest(spark: SparkSession, folder: str) -> DataFrame:
     councils = clean_local_authorities(spark, folder)
     stream = ingest.read_spending_stream(spark, folder, file_glob="infrastructure_spending.parquet")
     ingest.ingest_spending(stream, councils, sink, checkpoint)
-    return spark.read.parquet(sink)
+    return register_location(spark, "infrastructure_spending_ingested", sink)
 
 
 def merge_project_updates(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,6 +70,14 @@ def output_root(spark: SparkSession, kind: str) -> str:
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_{kind}"
 
 
+def register_location(spark: SparkSession, name: str, location: str, namespace: str = "clean") -> DataFrame:
+    """Expose Parquet files written elsewhere (a stream sink) as table ``namespace.name``."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")
+    spark.catalog.createTable(f"{namespace}.{name}", path=location, source="parquet")
+    return spark.table(f"{namespace}.{name}")
+
+
 def read_written(spark: SparkSession, name: str, namespace: str = "clean") -> DataFrame:
     """Read a table that an earlier step wrote."""
     return spark.table(f"{namespace}.{name}")

@@ -215,3 +215,21 @@ def test_merge_batches_in_any_order_match_one_merge(spark, sf001):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
     assert spark.read.parquet(f"{scratch}/rejects").select("update_id").distinct().count() == \
         rejects.select("update_id").distinct().count()
+
+
+def test_reloading_one_year_replaces_only_that_partition(spark, sf001):
+    import tempfile
+
+    from civicsift.plans.publish import publish_spending_by_year, spending_partition_counts
+
+    councils = clean.clean_local_authorities(read_raw_table(spark, sf001, "local_authorities"))
+    spending = clean.clean_infrastructure_spending(read_raw_table(spark, sf001, "infrastructure_spending"), councils)
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/by_year"
+    publish_spending_by_year(spending, path)
+    before = {r.spend_year: r.rows for r in spending_partition_counts(spark, path).collect()}
+    assert sum(before.values()) == spending.count() and None in before
+    reload = spending.filter(F.col("spend_year") == 2020).limit(5)
+    publish_spending_by_year(reload, path, reload=True)
+    after = {r.spend_year: r.rows for r in spending_partition_counts(spark, path).collect()}
+    assert after[2020] == 5
+    assert {y: n for y, n in after.items() if y != 2020} == {y: n for y, n in before.items() if y != 2020}
