@@ -27,19 +27,40 @@ def dedupe_keep_best(df: DataFrame, key: Column, order_by: Sequence[Column]) ->
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
+def rank_in_order(df: DataFrame, key: str, order_by: Sequence[Column], rank_col: str = "rn") -> DataFrame:
+    """1-based position of every row within its key under ``order_by``.
+
+    A global ``orderBy(key, *order_by)`` range-partitions the rows, which
+    splits a hot key over several tasks instead of sorting it in one.  The
+    sorted rows are checkpointed; each gets its position inside its sorted
+    partition, per-(key, partition) counts (one small row each) give every
+    partition the number of the key's rows in earlier partitions, and the
+    rank is that offset plus the position within the partition.
+    """
+    from civicsift.sources.catalog import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    sorted_rows = df.orderBy(F.col(key).asc_nulls_last(), *order_by)
+    with_pos = sorted_rows.select(
+        "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
+    ).checkpoint()
+    runs = with_pos.groupBy(key, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    earlier = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = runs.select(key, "_pid", "_first",
+                          F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    joined = with_pos.join(offsets, [key, "_pid"])
+    rank = F.col("_before") + (F.col("_mid") - F.col("_first")) + 1
+    return joined.withColumn(rank_col, rank.cast("int")).drop("_pid", "_mid", "_first", "_before")
+
+
 def rank_duplicates(df: DataFrame, key: str, order_by: Sequence[Column], rank_col: str = "rn") -> DataFrame:
     """Every row of each repeated non-NULL key, with its 1-based position in
-    ``order_by``.  Repeats are found with a windowed count on the same
-    partitioning as the ranking, so both share one shuffle."""
-    part = Window.partitionBy(key)
-    ranked = (
-        df.filter(F.col(key).isNotNull())
-        .withColumn("_n", F.count(F.lit(1)).over(part))
-        .filter(F.col("_n") > 1)
-        .withColumn(rank_col, F.row_number().over(part.orderBy(*order_by)))
-        .drop("_n")
-    )
-    return ranked
+    ``order_by``.  Repeated keys come from a partial-then-final count and a
+    semi join; the ranking never sorts a whole key in one task."""
+    present = df.filter(F.col(key).isNotNull())
+    repeated = present.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(key)
+    rows = present.join(repeated, key, "left_semi")
+    return rank_in_order(rows, key, order_by, rank_col).select(*df.columns, rank_col)
 
 
 def exact_duplicate_summary(df: DataFrame) -> DataFrame:

@@ -229,3 +229,18 @@ def test_spending_per_capita_uses_recomputed_actual(spark):
         assert out["S4"].spend_per_capita_GBP is None and out["S4"].variance_GBP == D("100.00")
         assert out["S5"].variance_GBP == D("100.00") and out["S5"].spend_per_capita_GBP == D("12.50")
         assert out["S5"].council_id is None
+
+
+def test_rank_in_order_splits_a_hot_key_and_matches_row_number(spark):
+    from pyspark.sql import Window
+
+    from civicsift.operators.keys import rank_in_order
+
+    # Made-up rows: key "hot" holds most rows, with exact repeats; other keys are small.
+    rows = [("hot", i % 700, f"v{i % 13}") for i in range(4000)] + [(f"k{i % 50}", i, "x") for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, a int, b string").repartition(6)
+    order = [F.col("a").desc(), F.col("b").asc()]
+    got = rank_in_order(df, "k", order)
+    want = df.withColumn("rn", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
+    key = ["k", "a", "b", "rn"]
+    assert sorted(map(tuple, got.select(key).collect())) == sorted(map(tuple, want.select(key).collect()))
