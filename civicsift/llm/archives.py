@@ -184,7 +184,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
 
     Each task opens only the frames that its rows need.
     """
-    by_frame = index.repartition("archive", "frame").sortWithinPartitions("archive", "frame", "record_start")
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_frame = index.repartition(tasks, "archive", "frame").sortWithinPartitions("archive", "frame", "record_start")
     long, text = pa.int64(), pa.string()
     fields = pa.schema([
         ("page_id", long), ("url", text), ("record_type", text), ("refers_to", long),
