@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicsift.llm import archives, mixing, token_files, vector_search
+from civicsift.llm import archives, decontamination, importance, mixing, token_files, vector_search
 from civicsift.llm.storage import run_folder, stored
 
 
@@ -66,3 +66,24 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     embeddings = table(spark, folder, "embeddings").where(vector_search.usable(F.col("embedding")))
     vectors = embeddings.select("vec_id", vector_search.whole_numbers(F.col("embedding")).alias("vector"))
     return vector_search.top_inner_products(vectors, F.col("vec_id") % 100 == 0, k=10)
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark passage, with the items and the longest overlap."""
+    docs, benchmark = table(spark, folder, "documents"), table(spark, folder, "benchmark")
+    return decontamination.find_overlaps(docs, benchmark).groupBy("doc_id").agg(
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.max("n_words").alias("longest_overlap"),
+    )
+
+
+def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled documents: good if of high quality and not toxic."""
+    labels = table(spark, folder, "labels")
+    return labels.select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
+
+
+def select_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents selected for resembling the labelled good ones."""
+    chosen = importance.resample(table(spark, folder, "documents"), quality_labels(spark, folder))
+    return chosen.select("row.doc_id", "weight", "key")

@@ -30,6 +30,10 @@ from civicsift.llm.storage import byte_slices, new_file, open_folder, stored
 
 NO_ID = -(1 << 63)
 KEPT_WORDS = 1_000_000
+LEARNT_AT_ONCE = 10_000
+
+# Punctuation at the end of a word; such tokenizers never join it with the letters before it.
+WORD_END = r"([\pL\pN])([.,!?%$#&*;:]+)(\s|$)"
 INDEX_SCHEMA = "doc_id long, shard int, place long, file string, offset long, bytes long, n_tokens long"
 _INDEX_FIELDS = pa.schema([
     ("doc_id", pa.int64()), ("shard", pa.int32()), ("place", pa.int64()), ("file", pa.string()),
@@ -40,9 +44,9 @@ DIGEST_SCHEMA = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
 class TextEncoder:
-    """Encodes texts with a tokenizer that drops white space.
+    """Encodes texts with a tokenizer that drops white space and splits words from punctuation.
 
-    Such a tokenizer treats each piece between white space on its own, so every
+    Such a tokenizer treats each word on its own, so every
     different piece is encoded once and remembered.  ``KEPT_WORDS`` bounds the
     memory; once it is reached the pieces are forgotten and learnt anew.
     """
@@ -59,15 +63,19 @@ class TextEncoder:
         self.ids = np.zeros(0, dtype=np.uint32)
 
     def learn(self, pieces: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        found = []
+        for a in range(0, len(pieces), LEARNT_AT_ONCE):
+            encoded = self.tokenizer.encode_batch_fast(pieces[a : a + LEARNT_AT_ONCE], add_special_tokens=False)
+            found += [np.array(e.ids, dtype=np.uint32) for e in encoded]
         self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
         self.length = np.append(self.length, [len(x) for x in found])
         self.start = np.append(0, np.cumsum(self.length))
-        self.ids = np.append(self.ids, np.fromiter((i for x in found for i in x), dtype=np.uint32))
+        self.ids = np.concatenate([self.ids, *found])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where those of each text start."""
-        split = pc.ascii_split_whitespace(texts.fill_null("").cast(pa.large_string()))
+        apart = pc.replace_substring_regex(texts.fill_null("").cast(pa.large_string()), WORD_END, r"\1 \2\3")
+        split = pc.ascii_split_whitespace(apart)
         bounds = split.offsets.to_numpy()
         coded = split.flatten().dictionary_encode()
         pieces = coded.dictionary.to_pylist()

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -28,6 +29,10 @@ LETTERS[128:] = True
 for _span in (b"09", b"AZ", b"az"):
     LETTERS[_span[0] : _span[1] + 1] = True
 
+# Runs of ASCII punctuation.
+PUNCTUATION = np.zeros(256, dtype=bool)
+PUNCTUATION[0x21:0x7F] = ~LETTERS[0x21:0x7F]
+
 
 @dataclass
 class Words:
@@ -89,6 +94,11 @@ def split_words(texts: pa.Array, kind: np.ndarray = SPACED) -> Words:
     return Words(hashes, np.searchsorted(starts, offsets))
 
 
+def letter_words(texts: pa.Array) -> Words:
+    """Words of letters and digits, the same in upper and lower case in any language."""
+    return split_words(pc.utf8_lower(texts), LETTERS)
+
+
 def ngram_hashes(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``n`` words inside one text, and the index of each run's first word."""
     count = len(words.hashes) - n + 1
