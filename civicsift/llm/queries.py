@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicsift.llm import archives, decontamination, importance, mixing, token_files, vector_search
+from civicsift.llm.language_model import score_documents
+from civicsift.llm.near_duplicates import near_duplicate_classes
 from civicsift.llm.storage import run_folder, stored
 
 
@@ -87,3 +89,14 @@ def select_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Documents selected for resembling the labelled good ones."""
     chosen = importance.resample(table(spark, folder, "documents"), quality_labels(spark, folder))
     return chosen.select("row.doc_id", "weight", "key")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document, named by its smallest document id."""
+    classes = near_duplicate_classes(table(spark, folder, "documents"))
+    return classes.select("doc_id", F.col("first_id").alias("class_id"))
+
+
+def score_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model of four fifths of them."""
+    return score_documents(table(spark, folder, "documents"))
