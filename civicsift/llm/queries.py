@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from civicsift.llm import archives, decontamination, importance, mixing, token_files, vector_search
 from civicsift.llm.language_model import score_documents
+from civicsift.llm.licences import find_licences
 from civicsift.llm.near_duplicates import near_duplicate_classes
 from civicsift.llm.storage import run_folder, stored
 
@@ -100,3 +101,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def score_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a model of four fifths of them."""
     return score_documents(table(spark, folder, "documents"))
+
+
+def scan_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in all documents, with their family."""
+    return find_licences(table(spark, folder, "documents"))
