@@ -6,12 +6,27 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicsift.llm import mixing, queries
+from civicsift.llm import decontamination, importance, mixing, near_duplicates, queries
 from civicsift.llm.storage import run_folder, stored
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def select_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep the documents that resemble the ones labelled good."""
+    return importance.select_documents(docs, queries.quality_labels(spark, folder))
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep the first document of each near-duplicate class."""
+    return near_duplicates.drop_near_duplicates(docs)
+
+
+def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep the documents that hold no benchmark passage."""
+    return decontamination.decontaminate(docs, queries.table(spark, folder, "benchmark"))
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or sample the documents of each source to its target size."""
     return mixing.mix_documents(docs)
@@ -23,6 +38,9 @@ def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 STAGES: list[tuple[str, Stage]] = [
+    ("quality selection", select_quality),
+    ("near-duplicate removal", drop_near_duplicates),
+    ("benchmark decontamination", decontaminate),
     ("mixing sources to target weights", mix_sources),
     ("token output", write_tokens),
 ]
