@@ -13,6 +13,7 @@ from civicsift.llm import archives, decontamination, importance, mixing, token_f
 from civicsift.llm.language_model import score_documents
 from civicsift.llm.licences import find_licences
 from civicsift.llm.near_duplicates import near_duplicate_classes
+from civicsift.llm.repeats import remove_repeats
 from civicsift.llm.storage import run_folder, stored
 
 
@@ -106,3 +107,10 @@ def score_texts(spark: SparkSession, folder: str) -> DataFrame:
 def scan_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in all documents, with their family."""
     return find_licences(table(spark, folder, "documents"))
+
+
+def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without text that also stands elsewhere."""
+    return remove_repeats(table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
