@@ -18,7 +18,7 @@ suffixes of other columns need not be kept.
 
 Equal stretches are counted beforehand and sorted once.  Where one anchor has
 more than ``GROUP_ROWS`` different stretches they are sorted in several parts, and
-what is not found within a part is compared across parts by hash.
+their strings are compared across parts by hash.
 """
 
 from __future__ import annotations
@@ -161,7 +161,7 @@ def repeated_starts(texts: list[bytes], leads: np.ndarray) -> np.ndarray:
 
 
 def sort_stretches(groups: DataFrame) -> DataFrame:
-    """The repeated strings of each stretch, as runs of starts; in split groups also hashes of the others."""
+    """The repeated strings of each stretch, as runs of starts; in split groups also hashes of all their strings."""
 
     def solve(rows: list[dict]) -> pa.RecordBatch:
         leads = np.array([r["lead"] for r in rows])
@@ -171,7 +171,7 @@ def sort_stretches(groups: DataFrame) -> DataFrame:
             starts = len(row["text"]) - LENGTH + 1
             flags = np.ones(starts, dtype=bool) if row["n"] > 1 else repeated[lead - np.arange(starts)]
             edges = np.flatnonzero(np.diff(np.concatenate([[0], flags.view(np.int8), [0]])))
-            single = np.flatnonzero(~flags) if row["parts"] > 1 else []
+            single = range(starts) if row["parts"] > 1 else ()
             digest = lambda i: int.from_bytes(hashlib.blake2b(row["text"][i : i + LENGTH], digest_size=8).digest(), "little", signed=True)
             out["core"].append(row["core"])
             out["key"].append(row["key"])
