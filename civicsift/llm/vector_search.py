@@ -145,7 +145,10 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, lead:
     blocks = stored(to_blocks(known, width, parts), f"{folder}/blocks")
     longest = F.struct("longest", "ids")
     top = blocks.agg(F.max(longest)).first()[0]
-    is_top = longest == F.struct(F.lit(top["longest"] if top else None), F.lit(bytes(top["ids"]) if top else None))
+    is_top = longest == F.struct(
+        F.lit(top["longest"] if top else None).cast("double").alias("longest"),
+        F.lit(bytes(top["ids"]) if top else None).cast("binary").alias("ids"),
+    )
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         whole = lambda data: np.frombuffer(data, np.int32).reshape(-1, width).astype(np.int64)
