@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 # Accepted date styles in priority order: (style number, text shape, Spark pattern).
 # Day-first deliberately precedes month-first.
 DATE_STYLES = [
-    (1, r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "yyyy-M-d"),
-    (2, r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "d/M/yyyy"),
-    (3, r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "M/d/yyyy"),
-    (4, r"^[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}$", "MMM d, yyyy"),
-    (5, r"^[0-9]{1,2} [A-Za-z]{3} [0-9]{4}$", "d MMM yyyy"),
+    (1, r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z", "yyyy-M-d"),
+    (2, r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z", "d/M/yyyy"),
+    (3, r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z", "M/d/yyyy"),
+    (4, r"^[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}\z", "MMM d, yyyy"),
+    (5, r"^[0-9]{1,2} [A-Za-z]{3} [0-9]{4}\z", "d MMM yyyy"),
 ]
 
 

@@ -13,11 +13,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole number: optional sign and digits, U+0020 padding allowed.
-WHOLE_NUMBER_SHAPE = r"^ *[+-]?[0-9]+ *$"
+WHOLE_NUMBER_SHAPE = r"^ *[+-]?[0-9]+ *\z"
 # Decimal: optional sign, digits, optional fraction; no padding.
-DECIMAL_SHAPE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_SHAPE = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Money after removing the currency sign and separators: padding allowed.
-MONEY_SHAPE = r"^ *[+-]?[0-9]+(\.[0-9]+)? *$"
+MONEY_SHAPE = r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"
 
 
 def _as_col(c: Column | str) -> Column:

@@ -8,7 +8,9 @@ recomputing the plan.  Report jobs return lazy DataFrames.
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +36,7 @@ from civicsift.sources.catalog import (
     checkpoint_root,
     output_root,
     register_location,
-    table_location,
+    new_location,
     write_table,
 )
 from civicsift.sources.tables import TEXT_TABLES, read_raw_table, table_path
@@ -44,8 +46,8 @@ FEED_TABLE = "project_updates"
 
 
 def raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One raw table of ``folder``, read with its expected schema."""
-    return read_raw_table(spark, folder, table)
+    """One raw table of ``folder``; fails if its columns are not the expected ones."""
+    return read_raw_table(spark, folder, table, check=True)
 
 
 # ---------------------------------------------------------------- clean tables
@@ -129,6 +131,12 @@ def _projects(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- council audits
 
+def preview_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The first ten rows of every raw table but the councils, cell by cell."""
+    shown = [t for t in TEXT_TABLES if t != "local_authorities"]
+    return functools.reduce(DataFrame.unionByName, [profiling.preview_cells(t, raw(spark, folder, t)) for t in shown])
+
+
 def preview_raw_councils(spark: SparkSession, folder: str) -> DataFrame:
     """First ten raw council rows in a stable order."""
     return profiling.preview_raw_councils(raw(spark, folder, "local_authorities"))
@@ -451,14 +459,24 @@ def project_update_lateness(spark: SparkSession, folder: str) -> DataFrame:
     return updates.project_update_lateness(raw(spark, folder, "project_updates"))
 
 
+def project_update_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves between reported project statuses, per project type."""
+    return updates.status_transitions(raw(spark, folder, "project_updates"), _staged(spark, folder))
+
+
 def project_update_activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Reporting sessions per project from the update feed read as a stream."""
     sink, checkpoint = _stream_paths(spark, "project_update_activity_days", folder)
-    stream = feed.read_feed_stream(spark, folder, file_glob=f"{FEED_TABLE}.parquet")
+    stream = feed.read_feed_stream(spark, stream_path(folder, FEED_TABLE))
     feed.run_to_completion(feed.activity_days_stream(stream), sink, checkpoint)
     return updates.sessions_from_days(spark.read.parquet(sink))
 
 
+def stream_path(folder: str, table: str) -> str:
+    """A pattern that a file stream accepts for a table stored as one file or as a folder of files."""
+    return f"{folder.rstrip('/')}/{{{table}.parquet}}"
+
+
 def _source_key(folder: str) -> str:
     """Short stable key of an input folder, so stream progress and sinks of
     different inputs never mix."""
@@ -473,7 +491,7 @@ def _stream_paths(spark: SparkSession, job: str, folder: str) -> tuple[str, str]
 def stream_project_updates_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Latest reported state of every project from the update feed stream."""
     sink, checkpoint = _stream_paths(spark, "project_updates_latest", folder)
-    stream = feed.read_feed_stream(spark, folder, file_glob=f"{FEED_TABLE}.parquet")
+    stream = feed.read_feed_stream(spark, stream_path(folder, FEED_TABLE))
     feed.run_to_completion(feed.latest_state_stream(stream), sink, checkpoint)
     return register_location(spark, "project_updates_latest", sink)
 
@@ -481,7 +499,7 @@ def stream_project_updates_latest(spark: SparkSession, folder: str) -> DataFrame
 def project_update_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted and late updates per reporting day from the feed stream."""
     sink, checkpoint = _stream_paths(spark, "project_update_daily_counts", folder)
-    stream = feed.read_feed_stream(spark, folder, file_glob=f"{FEED_TABLE}.parquet")
+    stream = feed.read_feed_stream(spark, stream_path(folder, FEED_TABLE))
     feed.run_to_completion(feed.daily_counts_stream(stream), sink, checkpoint)
     return spark.read.parquet(sink)
 
@@ -490,7 +508,7 @@ def stream_spend_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Clean newly arriving raw spending files into an append-only table."""
     sink, checkpoint = _stream_paths(spark, "spend_ingest", folder)
     councils = clean_local_authorities(spark, folder)
-    stream = ingest.read_spending_stream(spark, folder, file_glob="infrastructure_spending.parquet")
+    stream = ingest.read_spending_stream(spark, stream_path(folder, "infrastructure_spending"))
     ingest.ingest_spending(stream, councils, sink, checkpoint)
     return register_location(spark, "infrastructure_spending_ingested", sink)
 
@@ -499,8 +517,8 @@ def merge_project_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the update feed into the project state, field by field."""
     register = clean_projects_register(spark, folder)
     checkpoint_root(spark)
-    state_path = table_location(spark, "clean", "project_state")
-    rejects_path = table_location(spark, "clean", "project_update_rejects")
+    state_path = new_location(spark, "clean", "project_state")
+    rejects_path = new_location(spark, "clean", "project_update_rejects")
     publish.publish_project_state(register, [raw(spark, folder, FEED_TABLE)], state_path, rejects_path)
     return publish.project_status_view(spark.read.parquet(state_path))
 
@@ -524,7 +542,7 @@ def build_clean_schema(spark: SparkSession, folder: str) -> DataFrame:
 def publish_spending_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Publish clean spending partitioned by spend year and count each partition."""
     spending = clean_infrastructure_spending(spark, folder)
-    path = table_location(spark, "clean", "infrastructure_spending_by_year")
+    path = new_location(spark, "clean", "infrastructure_spending_by_year")
     publish.publish_spending_by_year(spending, path)
     return publish.spending_partition_counts(spark, path)
 
@@ -532,7 +550,7 @@ def publish_spending_by_year(spark: SparkSession, folder: str) -> DataFrame:
 def export_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export the six clean tables as CSV and verify the round trip."""
     build_clean_schema(spark, folder)
-    root = output_root(spark, "exports")
+    root = f"{output_root(spark, 'exports')}/{uuid.uuid4().hex}"
     frames = []
     for t in publish.CLEAN_TABLE_ORDER:
         clean_table = spark.table(f"clean.{t}")

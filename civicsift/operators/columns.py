@@ -53,10 +53,14 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def clean_numbers(df: DataFrame, types: Mapping[str, str], strip: str = ",") -> DataFrame:
-    """Delete every character of ``strip`` (e.g. ``"£,"``), then cast safely."""
-    return df.withColumns(
-        {c: _typed_read(F.translate(F.col(c), strip, ""), t) for c, t in types.items()}
-    )
+    """Delete every character of ``strip`` (e.g. ``"£,"``), then cast safely.
+
+    Decimals are read as money is: padding around the number is allowed.
+    """
+    def read(c: Column, t: str) -> Column:
+        return _typed_read(F.trim(c) if t.startswith("decimal") else c, t)
+
+    return df.withColumns({c: read(F.translate(F.col(c), strip, ""), t) for c, t in types.items()})
 
 
 def normalize_dates(df: DataFrame, cols: Iterable[str]) -> DataFrame:

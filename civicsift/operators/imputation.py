@@ -126,5 +126,12 @@ def reconcile_durations(df: DataFrame, planned: str, actual: str, delay: str) ->
 
 
 def derive_end_dates(df: DataFrame, start: str, months: Mapping[str, str]) -> DataFrame:
-    """``{output: months column}``: start date plus months, clamped to month end."""
-    return df.withColumns({out: F.add_months(F.col(start), F.col(m)) for out, m in months.items()})
+    """``{output: months column}``: start date plus months, clamped to month end.
+
+    NULL where the date would fall outside the years 1 to 9999.
+    """
+    def end(m: Column) -> Column:
+        month = F.year(start).cast("long") * 12 + F.month(start) - 1 + m
+        return F.when(month.between(12, 9999 * 12 + 11), F.add_months(F.col(start), m))
+
+    return df.withColumns({out: end(F.col(m)) for out, m in months.items()})

@@ -359,3 +359,15 @@ def flag_counts(df: DataFrame, table: str, flags: list[str]) -> DataFrame:
         F.struct(F.lit(f"{table}.{c}").alias("flag_column"), F.col(c).alias("label")) for c in flags
     ])).alias("f")).select("f.*")
     return exploded.groupBy("flag_column", "label").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+
+
+def preview_cells(name: str, raw: DataFrame, n: int = 10) -> DataFrame:
+    """The first ``n`` rows of a raw table in column order, one row per cell."""
+    rows = preview(raw, n).groupBy().agg(F.sort_array(F.collect_list(F.struct(
+        *[F.struct(F.col(c).isNull().alias("last"), F.col(c).alias("value")).alias(c) for c in raw.columns]
+    ))).alias("rows"))
+    placed = rows.select(F.posexplode("rows").alias("place", "row"))
+    cells = F.array(*[F.struct(F.lit(c).alias("source_column"), F.col(f"row.{c}.value").alias("value")) for c in raw.columns])
+    return placed.select(
+        F.lit(name).alias("source_table"), (F.col("place") + 1).alias("position"), F.explode(cells).alias("cell")
+    ).select("source_table", "position", "cell.*")

@@ -124,7 +124,7 @@ def council_spend_year_over_year(spending: DataFrame) -> DataFrame:
     per_year = spending.filter(F.col("council_id").isNotNull() & F.col("spend_year").isNotNull()) \
         .groupBy("council_id", "spend_year").agg(_sum0("actual_spend_GBP").cast("decimal(28,2)").alias("actual"))
     previous = per_year.select(
-        "council_id", (F.col("spend_year") + 1).alias("spend_year"), F.col("actual").alias("previous_actual")
+        "council_id", F.try_add(F.col("spend_year"), F.lit(1)).alias("spend_year"), F.col("actual").alias("previous_actual")
     )
     joined = per_year.join(previous, ["council_id", "spend_year"], "left")
     change = (F.col("actual") - F.col("previous_actual")).cast("decimal(29,2)")

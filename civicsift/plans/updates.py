@@ -114,3 +114,22 @@ def daily_counts(updates: DataFrame) -> DataFrame:
         F.count(F.when(late, 1)).cast("bigint").alias("late_dropped"),
         F.count_distinct(F.when(~late, F.col("project_id"))).cast("bigint").alias("projects"),
     )
+
+
+def status_transitions(feed: DataFrame, projects: DataFrame) -> DataFrame:
+    """How often projects of each type move from one reported status to another.
+
+    Updates without a status are skipped, and redelivered ones count once.
+    ``projects`` is the staged register, which gives each project's type.
+    """
+    reported = distinct_updates(feed).select(
+        "project_id", "reported_at", "update_id", status_rule("status").alias("to_status")
+    ).where(F.col("to_status").isNotNull())
+    in_order = Window.partitionBy("project_id").orderBy("reported_at", "update_id")
+    moves = reported.withColumn("from_status", F.lag("to_status").over(in_order)).where(
+        F.col("from_status") != F.col("to_status")
+    ).groupBy("project_id", "from_status", "to_status").agg(F.count(F.lit(1)).alias("n"))
+    types = projects.groupBy("project_id").agg(F.min(F.lower("project_type")).alias("type"))
+    return moves.join(types, "project_id", "left").groupBy("type", "from_status", "to_status").agg(
+        F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("projects")
+    )

@@ -2,15 +2,21 @@
 
 Tables are written as Parquet at an explicit location under the session's
 warehouse directory, the shared storage a cluster names in
-``spark.sql.warehouse.dir``.  An explicit location makes every write an
-overwrite of that folder, so a job stopped part-way can simply be run again:
-no table keeps rows of an older or half-finished run.
+``spark.sql.warehouse.dir``.  Each write has a folder of its own below the
+table's location, so a job stopped part-way can simply be run again: no table
+keeps rows of an older or half-finished run.
 """
 
 from __future__ import annotations
 
+import threading
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+# Jobs of one session may publish at the same time; each changes the catalog alone.
+_CATALOG_CHANGES = threading.Lock()
+
 
 def table_location(spark: SparkSession, namespace: str, name: str) -> str:
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
@@ -40,29 +46,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def write_table(
-    df: DataFrame,
-    name: str,
-    namespace: str = "clean",
-    partition_by: list[str] | None = None,
-    mode: str = "overwrite",
-) -> DataFrame:
-    """Write ``df`` as table ``namespace.name`` and return the written table.
+def new_location(spark: SparkSession, namespace: str, name: str) -> str:
+    """A folder for one new version of a table; no other write uses it."""
+    return f"{table_location(spark, namespace, name)}/{uuid.uuid4().hex}"
+
+
+def write_table(df: DataFrame, name: str, namespace: str = "clean") -> DataFrame:
+    """Publish ``df`` as table ``namespace.name`` and return the written version.
 
-    Reading the result back cuts the lineage: later steps start from the
-    stored files instead of recomputing the cleaning plan.
+    Every write goes to a folder of its own, and the catalog is pointed at it
+    once it is complete.  Jobs that still read an older version keep its files,
+    and a failed write leaves the last good version in place.  The returned rows
+    are those of this write, whatever is published later.  Old versions stay
+    until someone deletes their folders.
     """
-    spark = df.sparkSession
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
-    location = table_location(spark, namespace, name)
-    qualified = f"{namespace}.{name}"
-    writer = df.write.format("parquet").mode(mode).option("path", location)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if mode == "overwrite":
-        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    writer.saveAsTable(qualified)
-    return spark.table(qualified)
+    location = new_location(df.sparkSession, namespace, name)
+    df.write.parquet(location)
+    return register_location(df.sparkSession, name, location, namespace)
 
 
 def output_root(spark: SparkSession, kind: str) -> str:
@@ -71,11 +71,18 @@ def output_root(spark: SparkSession, kind: str) -> str:
 
 
 def register_location(spark: SparkSession, name: str, location: str, namespace: str = "clean") -> DataFrame:
-    """Expose Parquet files written elsewhere (a stream sink) as table ``namespace.name``."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
-    spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")
-    spark.catalog.createTable(f"{namespace}.{name}", path=location, source="parquet")
-    return spark.table(f"{namespace}.{name}")
+    """Point table ``namespace.name`` at complete Parquet files, and return those files' rows."""
+    rows = spark.read.parquet(location)
+    qualified = f"{namespace}.{name}"
+    with _CATALOG_CHANGES:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+        if spark.catalog.tableExists(qualified) and spark.table(qualified).schema == rows.schema:
+            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
+        else:
+            spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+            spark.catalog.createTable(qualified, path=location, source="parquet", schema=rows.schema)
+        spark.catalog.refreshTable(qualified)
+    return rows
 
 
 def read_written(spark: SparkSession, name: str, namespace: str = "clean") -> DataFrame:
