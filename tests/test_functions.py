@@ -77,3 +77,25 @@ def test_normalised_name(spark):
     assert _values(spark, ["  Leeds   City  Council ", "LEEDS CITY COUNCIL", None], normalised_name) == [
         "leeds city council", "leeds city council", None,
     ]
+
+
+def test_reads_and_dates_at_their_limits(spark):
+    from civicsift.operators.columns import cast_columns, clean_numbers
+    from civicsift.operators.imputation import derive_end_dates
+
+    rows = spark.createDataFrame([("12\n", "£ 5", 99999999), ("12", "£1,000.5", 1)], "n string, money string, m int")
+    got = cast_columns(rows, {"n": "int"}).select("n").collect()
+    assert [r.n for r in got] == [None, 12]
+    money = clean_numbers(rows, {"money": "decimal(18,2)"}, "£,").collect()
+    assert [str(r.money) for r in money] == ["5.00", "1000.50"]
+    ends = derive_end_dates(rows.selectExpr("date'2024-01-31' AS d", "m"), "d", {"end": "m"}).collect()
+    assert [str(r.end) for r in ends] == ["None", "2024-02-29"]
+
+
+def test_outlier_without_a_category_is_kept(spark):
+    from civicsift.plans.statistics import spend_variance_outliers
+
+    values = [(f"s{i}", None, 95 + i % 10) for i in range(50)] + [("far", None, 500)]
+    rows = spark.createDataFrame(values, "spend_id string, spend_category string, pct int")
+    found = spend_variance_outliers(rows.withColumn("pct_budget_utilised", rows.pct.cast("decimal(5,1)"))).collect()
+    assert [(r.spend_id, r.category) for r in found] == [("far", None)]

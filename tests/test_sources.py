@@ -44,3 +44,16 @@ def test_clean_csv_export_round_trip(spark):
     assert any("10.50" in r.value for r in text) and any("NULL" in r.value for r in text)
     back = csv.read_clean_csv(spark, path, schema)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_parallel_jobs_publish_side_by_side(spark, sf001):
+    """Jobs that publish the same tables at once all succeed, and earlier results stay readable."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    from civicsift import jobs
+
+    held = jobs.clean_local_authorities(spark, sf001)
+    published = [jobs.clean_local_authorities, jobs.clean_region, jobs.quarantine_invalid_projects, jobs.publish_spending_by_year]
+    with ThreadPoolExecutor(len(published)) as pool:
+        counts = list(pool.map(lambda job: job(spark, sf001).count(), published))
+    assert all(counts) and held.count() == counts[0]
