@@ -8,9 +8,10 @@ that agree on all samples of a band are candidates, and the similarity of
 candidates is then computed exactly.
 
 Documents with equal weighted sets form one node from the start.  In each band
-the nodes are first compared with the smallest one of their group; only pairs
-that are still in different classes are compared after that.  So no group is
-expanded into all of its pairs, and no link between two classes is lost.
+the nodes are first compared with the one that shares most bands with others.
+Bands that still hold several classes are then dealt into cells of bounded size,
+and a task compares the classes of its cell with one another.  So no group is
+expanded into rows for all of its pairs, and no link between two classes is lost.
 
 Document frequencies are kept per hashed shingle in a table of fixed size.  Rare
 shingles share a counter, so only shingles found in more than about one document
@@ -19,10 +20,12 @@ in 1,000 lose weight; the table can be sent to every task at any size of the cor
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +38,7 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 16, 4
 SAMPLES = BANDS * BAND_ROWS
 FREQUENCY_BITS = 18
+CELL_ROWS = 256
 
 # Random variates of the sampling scheme, picked by the hash of a shingle.
 _DRAW_BITS = 16
@@ -103,16 +107,15 @@ def signatures(owners: np.ndarray, shingles: np.ndarray, weights: np.ndarray) ->
     return out
 
 
-def sketch(docs: DataFrame, idf: np.ndarray) -> DataFrame:
+def sketch(docs: DataFrame, idf: Broadcast) -> DataFrame:
     """Per document: a hash of its text, a hash of its weighted set (null without words), and its band hashes."""
-    shared = docs.sparkSession.sparkContext.broadcast(idf)
     long = pa.int64()
     fields = pa.schema([("doc_id", long), ("text_hash", long), ("node", long), ("bands", pa.list_(long))])
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in byte_slices(batch, "text"):
-                owners, shingles, weights = weighted_shingles(part.column("text"), shared.value)
+                owners, shingles, weights = weighted_shingles(part.column("text"), idf.value)
                 rows = np.unique(owners)
                 samples = signatures(owners, shingles, weights).astype(np.uint64).reshape(-1, BANDS, BAND_ROWS)
                 band = np.arange(BANDS, dtype=np.uint64)[None, :] * np.ones((len(rows), 1), dtype=np.uint64)
@@ -133,45 +136,114 @@ def sketch(docs: DataFrame, idf: np.ndarray) -> DataFrame:
     return rows.mapInArrow(draw, "doc_id long, text_hash long, node long, bands array<long>")
 
 
-def shingle_sets(texts: DataFrame, idf: np.ndarray) -> DataFrame:
-    """The weighted set of each ``node`` from its ``text``, packed into binary columns."""
-    shared = texts.sparkSession.sparkContext.broadcast(idf)
+def shingle_sets(texts: DataFrame, idf: Broadcast) -> DataFrame:
+    """The shingles of each ``node``'s ``text`` and their counts, packed into binary columns.
+
+    32 bits of a shingle's hash are enough to compare two documents; they also give its frequency.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in byte_slices(batch, "text"):
-                owners, shingles, weights = weighted_shingles(part.column("text"), shared.value)
+                owners, shingles, counts = shingle_counts(part.column("text"))
                 cuts = np.searchsorted(owners, np.arange(part.num_rows + 1))
+                hashes, counts = (shingles >> np.uint64(12)).astype("<u4"), counts.astype("<u4")
                 yield pa.RecordBatch.from_arrays([
                     part.column("node"),
-                    pa.array([shingles[a:b].astype("<u8").tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                    pa.array([weights[a:b].astype("<f4").tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                ], names=["node", "shingles", "weights"])
+                    pa.array([hashes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+                    pa.array([counts[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+                ], names=["node", "shingles", "counts"])
+
+    return texts.select("node", "text").mapInArrow(pack, "node long, shingles binary, counts binary")
 
-    return texts.select("node", "text").mapInArrow(pack, "node long, shingles binary, weights binary")
 
+def unpacked(shingles: bytes, counts: bytes, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of a packed set in order, and their weights."""
+    hashes = np.frombuffer(shingles, "<u4")
+    return hashes, np.frombuffer(counts, "<u4") * idf[hashes >> np.uint32(32 - FREQUENCY_BITS)]
 
-def similarity(a: np.ndarray, weight_a: np.ndarray, b: np.ndarray, weight_b: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two sets, each in order of its shingles."""
-    _, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    shared = float(np.minimum(weight_a[in_a], weight_b[in_b]).sum(dtype=float))
-    return shared / (float(weight_a.sum(dtype=float)) + float(weight_b.sum(dtype=float)) - shared)
 
+def similarities(one: tuple[np.ndarray, np.ndarray], many: tuple[np.ndarray, np.ndarray], starts: np.ndarray) -> np.ndarray:
+    """Weighted Jaccard similarity of a set with several others, which lie behind one another from ``starts`` on."""
+    (held, weights), (others, other_weights) = one, many
+    place = np.minimum(np.searchsorted(held, others), len(held) - 1)
+    shared = np.add.reduceat(np.where(held[place] == others, np.minimum(weights[place], other_weights), 0), starts, dtype=float)
+    return shared / (weights.sum(dtype=float) + np.add.reduceat(other_weights, starts, dtype=float) - shared)
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, idf: Broadcast) -> DataFrame:
     """The pairs ``a``, ``b`` of nodes that are at least ``SIMILARITY`` alike."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [[np.frombuffer(x, kind) for x in batch.column(c).to_pylist()]
-                       for c, kind in (("sa", "<u8"), ("wa", "<f4"), ("sb", "<u8"), ("wb", "<f4"))]
-            alike = [similarity(*row) >= SIMILARITY for row in zip(*columns)]
+            packed = zip(*(batch.column(c).to_pylist() for c in ("sa", "na", "sb", "nb")))
+            alike = [
+                similarities(unpacked(sa, na, idf.value), unpacked(sb, nb, idf.value), np.zeros(1, np.int64))[0] >= SIMILARITY
+                for sa, na, sb, nb in packed
+            ]
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    side = lambda n: sets.select(F.col("node").alias(n), F.col("shingles").alias(f"s{n}"), F.col("weights").alias(f"w{n}"))
+    side = lambda n: sets.select(F.col("node").alias(n), F.col("shingles").alias(f"s{n}"), F.col("counts").alias(f"n{n}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compare, "a long, b long")
 
 
+def cells(placed: DataFrame, folder: str) -> DataFrame:
+    """Deal the bands that still hold several classes into cells of bounded size.
+
+    ``placed`` has ``band``, ``node`` and ``component``.  Members outside a band's
+    largest class (``asks``) are to be compared with all members (``answers``).  Both
+    are cut into parts of about ``CELL_ROWS``, and each pair of parts is a cell.
+    """
+    classes = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
+    bands = classes.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"))
+    parts = lambda n: F.ceil(n / CELL_ROWS).cast("int")
+    mixed_bands = stored(bands.where(F.col("main.n") < F.col("n")).select(
+        "band", F.col("main.component").alias("main"), parts(F.col("n") - F.col("main.n")).alias("rows"), parts(F.col("n")).alias("columns")
+    ), f"{folder}/mixed-bands")
+    members = placed.join(mixed_bands, "band")
+    part = lambda count: F.pmod(F.xxhash64("node"), count).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    asking = members.where(F.col("component") != F.col("main")).select(
+        "band", "node", "component", part("rows").alias("row"), every("columns").alias("column"), F.lit(True).alias("asks"), F.lit(False).alias("answers")
+    )
+    answering = members.select(
+        "band", "node", "component", every("rows").alias("row"), part("columns").alias("column"), F.lit(False).alias("asks"), F.lit(True).alias("answers")
+    )
+    both = asking.union(answering).groupBy("band", "row", "column", "node", "component")
+    return both.agg(F.bool_or("asks").alias("asks"), F.bool_or("answers").alias("answers"))
+
+
+def similar_in_cells(dealt: DataFrame, sets: DataFrame, idf: Broadcast) -> DataFrame:
+    """Pairs of nodes of different classes in one cell that are at least ``SIMILARITY`` alike.
+
+    Only such pairs become rows; the others are compared within the task and forgotten.
+    """
+
+    def solve(rows: list[dict]) -> Iterator[tuple[int, int]]:
+        answers = [r for r in rows if r["answers"]]
+        if not answers:
+            return
+        packed = [unpacked(r["shingles"], r["counts"], idf.value) for r in answers]
+        starts = np.append(0, np.cumsum([len(p[0]) for p in packed]))[:-1]
+        many = np.concatenate([p[0] for p in packed]), np.concatenate([p[1] for p in packed])
+        component = np.array([r["component"] for r in answers])
+        for r in rows:
+            if r["asks"] and (component != r["component"]).any():
+                alike = similarities(unpacked(r["shingles"], r["counts"], idf.value), many, starts) >= SIMILARITY
+                yield from ((r["node"], answers[i]["node"]) for i in np.flatnonzero(alike & (component != r["component"])))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for start in range(0, batch.num_rows, CELL_ROWS) for row in batch.slice(start, CELL_ROWS).to_pylist())
+        for _, cell in itertools.groupby(rows, key=lambda r: (r["band"], r["row"], r["column"])):
+            found = list(solve(list(cell)))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found)], names=["a", "b"])
+
+    tasks = int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    together = dealt.join(sets, "node").repartition(tasks, "band", "row", "column").sortWithinPartitions("band", "row", "column")
+    return together.mapInArrow(compare, "a long, b long").distinct()
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """The class of every row: ``doc_id``, ``text_hash``, and ``first_id`` and ``first_hash`` of the class's first row.
 
@@ -182,44 +254,42 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     empty table gives an empty result.
     """
     folder = run_folder(docs.sparkSession, "near-duplicates")
-    idf = shingle_weights(docs)
+    idf = docs.sparkSession.sparkContext.broadcast(shingle_weights(docs))
     sketched = stored(sketch(docs, idf), f"{folder}/sketches")
     groups = sketched.where(F.col("node").isNotNull()).groupBy("node").agg(
         F.min(F.struct("doc_id", "text_hash")).alias("first"), F.min("bands").alias("bands")
     )
     nodes = stored(groups, f"{folder}/nodes")
     members = nodes.select("node", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    heads = stored(shared.select("band", "head"), f"{folder}/heads")
-    members = stored(members.join(heads, "band"), f"{folder}/members")
+    shared = stored(members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1), f"{folder}/shared")
+    members = stored(members.join(shared, "band"), f"{folder}/members")
+    # The text that others were made from shares more bands than its copies do, so it is the best one to compare them with.
+    company = stored(members.groupBy("node").agg(F.sum("n").alias("company")), f"{folder}/company")
+    ranked = members.join(company, "node").select("band", F.struct("company", "node").alias("head"))
+    heads = stored(ranked.groupBy("band").agg(F.max("head").alias("head")), f"{folder}/heads")
+    members = stored(members.join(heads, "band").select("band", "node", "head"), f"{folder}/headed")
     involved = members.select("node").distinct().join(nodes.select("node", "first.*"), "node")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"), "text").join(
         stored(involved, f"{folder}/involved"), F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash"))
     )
     sets = stored(shingle_sets(texts, idf).dropDuplicates(["node"]), f"{folder}/sets")
 
-    # First each node with the smallest head of its bands, then with its other
+    # First each node with the best head of its bands, then with its other
     # heads, then whatever shares a band and is still in another class.
     links = None
     labels = members.select("node", F.col("node").alias("component")).distinct()
-    for step in ("first head", "other heads", "rest"):
-        label = lambda n: labels.select(F.col("node").alias(n), F.col("component").alias(f"class_{n}"))
-        if step == "first head":
-            pairs = members.groupBy(F.col("node").alias("a")).agg(F.min("head").alias("b"))
-        elif step == "other heads":
-            pairs = members.select(F.col("node").alias("a"), F.col("head").alias("b")).distinct()
-        else:
+    for step in ("first-head", "other-heads", "rest"):
+        if step == "rest":
             placed = stored(members.join(labels, "node").select("band", "node", "component"), f"{folder}/placed")
-            mixed_bands = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-            open_bands = stored(mixed_bands.where(F.col("low") < F.col("high")).select("band"), f"{folder}/open")
-            left = stored(placed.join(open_bands, "band"), f"{folder}/left")
-            one = left.select("band", F.col("node").alias("a"), F.col("component").alias("ca"))
-            two = left.select("band", F.col("node").alias("b"), F.col("component").alias("cb"))
-            pairs = one.join(two, "band").where(F.col("ca") < F.col("cb")).select("a", "b").distinct()
-        pairs = pairs.where(F.col("a") != F.col("b"))
-        if step != "first head":
-            pairs = pairs.join(label("a"), "a").join(label("b"), "b").where(F.col("class_a") != F.col("class_b")).select("a", "b")
-        found = stored(similar_pairs(stored(pairs, f"{folder}/{step}/pairs"), sets), f"{folder}/{step}/links")
+            found = similar_in_cells(stored(cells(placed, folder), f"{folder}/cells"), sets, idf)
+        else:
+            by_node = members.groupBy(F.col("node").alias("a"))
+            pairs = by_node.agg(F.max("head").alias("head")) if step == "first-head" else members.select(F.col("node").alias("a"), "head").distinct()
+            label = lambda n: labels.select(F.col("node").alias(n), F.col("component").alias(f"class_{n}"))
+            pairs = pairs.select("a", F.col("head.node").alias("b")).join(label("a"), "a").join(label("b"), "b")
+            pairs = stored(pairs.where(F.col("class_a") != F.col("class_b")).select("a", "b"), f"{folder}/{step}/pairs")
+            found = similar_pairs(pairs, sets, idf)
+        found = stored(found, f"{folder}/{step}/links")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             joined = connected_components(links)
