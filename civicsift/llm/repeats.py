@@ -16,9 +16,11 @@ neighbours follow from those of the round before.  A string repeats if its
 common prefix with a neighbour reaches ``LENGTH``.  As the stretches are lined up,
 suffixes of other columns need not be kept.
 
-Equal stretches are counted beforehand and sorted once.  Where one anchor has
-more than ``GROUP_ROWS`` different stretches they are sorted in several parts, and
-their strings are compared across parts by hash.
+Where all stretches around an anchor are equal by hash, every string in them
+repeats.  Only the text of the others is sent and sorted, and equal stretches are
+sorted once.  An anchor that occurs more than ``GROUP_ROWS`` times has its
+stretches sorted in several parts, and their strings are compared across parts by
+hash.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +41,7 @@ LENGTH = 200
 CORE = 100
 GROUP_ROWS = 4096
 FILTER_BITS = 27
+SPLIT_BITS = 20
 SLICE_BYTES = 2 << 20
 _RAW_VALUES = np.random.default_rng(77).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -86,8 +90,23 @@ class Stretches:
         return mixed(self.hash(self.first, length) + ((self.anchor - self.first) * 1024 + length).astype(np.uint64)).view(np.int64)
 
 
-def repeated_anchors(texts: DataFrame) -> np.ndarray:
-    """A bit for the hash of every anchor that occurs twice; its size is fixed."""
+def bit_table(cores: DataFrame) -> np.ndarray:
+    """A bit for the hash of every anchor in ``cores``; its size is fixed."""
+    place = F.shiftrightunsigned("core", 64 - FILTER_BITS)
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(core, {64 - FILTER_BITS}) & 63 as int))")
+    words = cores.groupBy(F.shiftright(place, 6).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(1 << (FILTER_BITS - 6), dtype=np.int64)
+    bits[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    return bits.view(np.uint64)
+
+
+def in_table(bits: np.ndarray, core: np.ndarray) -> np.ndarray:
+    place = core.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+    return (bits[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+
+
+def repeated_anchors(texts: DataFrame) -> DataFrame:
+    """The hash of every anchor that occurs twice."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,45 +114,60 @@ def repeated_anchors(texts: DataFrame) -> np.ndarray:
                 core, n = np.unique(Stretches(part.column("text")).core, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(core, pa.int64()), pa.array(n, pa.int64())], names=["core", "n"])
 
-    twice = texts.select("text").mapInArrow(find, "core long, n long").groupBy("core").agg(F.sum("n").alias("n")).where(F.col("n") > 1)
-    place = F.shiftrightunsigned("core", 64 - FILTER_BITS)
-    word = F.shiftright(place, 6)
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(core, {64 - FILTER_BITS}) & 63 as int))")
-    words = twice.groupBy(word.cast("int").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    bits = np.zeros(1 << (FILTER_BITS - 6), dtype=np.int64)
-    bits[words.column("word").to_numpy()] = words.column("bits").to_numpy()
-    return bits.view(np.uint64)
+    counted = texts.select("text").mapInArrow(find, "core long, n long").groupBy("core").agg(F.sum("n").alias("n"))
+    return counted.where(F.col("n") > 1)
 
 
-def candidate_stretches(docs: DataFrame, bits, with_text: bool) -> DataFrame:
-    """Stretches around anchors that may occur twice: their text, or where they lie."""
-    names = ["core", "key", "lead", "text"] if with_text else ["core", "key", "doc_id", "text_hash", "first"]
-    kinds = {"text": "binary", "lead": "int", "first": "int"}
+def repeated_places(docs: DataFrame, repeated: Broadcast) -> DataFrame:
+    """Where the stretches lie whose anchors may occur twice: their first string, and how many follow it."""
+    names = ["core", "key", "doc_id", "text_hash", "first", "more"]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in byte_slices(batch, "text", SLICE_BYTES):
                 s = Stretches(part.column("text"))
-                place = s.core.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-                s.keep((bits.value[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) == 1)
+                s.keep(in_table(repeated.value, s.core))
+                if len(s.core):
+                    owner = pa.array(s.owner)
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(s.core), pa.array(s.key()), part.column("doc_id").take(owner), part.column("text_hash").take(owner),
+                        pa.array((s.first - s.offsets[s.owner]).astype(np.int32)), pa.array((s.last - s.first).astype(np.int32)),
+                    ], names=names)
+
+    return docs.mapInArrow(find, "core long, key long, doc_id long, text_hash long, first int, more int")
+
+
+def different_stretches(docs: DataFrame, varied: Broadcast, parts: Broadcast) -> DataFrame:
+    """The text of the stretches around anchors that have different ones.
+
+    A task sends each text once.  If it meets the stretch again it says so in one
+    more row without text.
+    """
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = repeated = np.zeros(0, dtype=np.int64)
+        for batch in batches:
+            for part in byte_slices(batch, "text", SLICE_BYTES):
+                s = Stretches(part.column("text"))
+                s.keep(in_table(varied.value, s.core))
                 if not len(s.core):
                     continue
-                key = s.key()
-                if with_text:
-                    _, one = np.unique(key, return_index=True)
-                    raw = s.data.tobytes()
-                    text = [raw[a : b + LENGTH] for a, b in zip(s.first[one], s.last[one])]
-                    # A stretch found twice in this slice is sent twice, so that it counts as repeated.
-                    again = np.bincount(np.searchsorted(key[one], key)) > 1
-                    more = np.flatnonzero(again)
-                    columns = [pa.array(np.append(x[one], x[one][more])) for x in (s.core, key, (s.anchor - s.first).astype(np.int32))]
-                    columns.append(pa.array(text + [text[i] for i in more], pa.binary()))
-                else:
-                    columns = [pa.array(s.core), pa.array(key), part.column("doc_id").take(pa.array(s.owner)),
-                               part.column("text_hash").take(pa.array(s.owner)), pa.array((s.first - s.offsets[s.owner]).astype(np.int32))]
-                yield pa.RecordBatch.from_arrays(columns, names=names)
-
-    return docs.mapInArrow(find, ", ".join(f"{n} {kinds.get(n, 'long')}" for n in names))
+                key, one, n = np.unique(s.key(), return_index=True, return_counts=True)
+                new, again = ~np.isin(key, sent), n > 1
+                again |= ~new
+                told = new | (again & ~np.isin(key, repeated))
+                sent, repeated = np.union1d(sent, key), np.union1d(repeated, key[again])
+                key, one, new, again = key[told], one[told], new[told], again[told]
+                raw = s.data.tobytes()
+                text = [raw[a : b + LENGTH] if fresh else None for a, b, fresh in zip(s.first[one], s.last[one], new)]
+                core = s.core[one]
+                split = parts.value[(core.view(np.uint64) >> np.uint64(64 - SPLIT_BITS)).astype(np.int64)]
+                columns = core, key, split, key % split, (s.anchor - s.first)[one].astype(np.int32), again
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, columns), pa.array(text, pa.binary())], names=["core", "key", "parts", "part", "lead", "again", "text"]
+                )
+
+    return docs.select("text").mapInArrow(find, "core long, key long, parts long, part long, lead int, again boolean, text binary")
 
 
 def repeated_starts(texts: list[bytes], leads: np.ndarray) -> np.ndarray:
@@ -169,7 +203,7 @@ def sort_stretches(groups: DataFrame) -> DataFrame:
         out = {"core": [], "key": [], "runs": [], "open": []}
         for row, lead, repeated in zip(rows, leads, found):
             starts = len(row["text"]) - LENGTH + 1
-            flags = np.ones(starts, dtype=bool) if row["n"] > 1 else repeated[lead - np.arange(starts)]
+            flags = np.ones(starts, dtype=bool) if row["again"] else repeated[lead - np.arange(starts)]
             edges = np.flatnonzero(np.diff(np.concatenate([[0], flags.view(np.int8), [0]])))
             single = range(starts) if row["parts"] > 1 else ()
             digest = lambda i: int.from_bytes(hashlib.blake2b(row["text"][i : i + LENGTH], digest_size=8).digest(), "little", signed=True)
@@ -181,42 +215,64 @@ def sort_stretches(groups: DataFrame) -> DataFrame:
         kinds = {"core": pa.int64(), "key": pa.int64(), "runs": pa.list_(run), "open": pa.list_(hole)}
         return pa.RecordBatch.from_arrays([pa.array(out[k], t) for k, t in kinds.items()], names=list(kinds))
 
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        """One row for each stretch, which several tasks may have sent."""
+        held = None
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            if held and (row["core"], row["key"]) == (held["core"], held["key"]):
+                held |= {"text": held["text"] or row["text"], "again": True}
+            else:
+                if held:
+                    yield held
+                held = row
+        if held:
+            yield held
+
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict] = []
-        for batch in batches:
-            for row in batch.to_pylist():
-                if len(held) >= GROUP_ROWS and (row["core"], row["part"]) != (held[-1]["core"], held[-1]["part"]):
-                    yield solve(held)
-                    held = []
-                held.append(row)
+        for row in merged(batches):
+            if len(held) >= GROUP_ROWS and (row["core"], row["part"]) != (held[-1]["core"], held[-1]["part"]):
+                yield solve(held)
+                held = []
+            held.append(row)
         if held:
             yield solve(held)
 
     tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    together = groups.repartition(tasks, "core", "part").sortWithinPartitions("core", "part")
+    together = groups.repartition(tasks, "core", "part").sortWithinPartitions("core", "part", "key")
     return together.mapInArrow(sort, "core long, key long, runs array<struct<a int, b int>>, open array<struct<start int, digest long>>")
 
 
+def parts_of_anchors(anchors: DataFrame) -> np.ndarray:
+    """Into how many parts the stretches of an anchor are split, by the first bits of its hash.
+
+    Anchors that share an entry are split alike, which changes no result.
+    """
+    slot = F.shiftrightunsigned("core", 64 - SPLIT_BITS).cast("int")
+    split = anchors.where(F.col("n") > GROUP_ROWS).groupBy(slot.alias("slot")).agg(F.max("n").alias("n")).toArrow()
+    parts = np.ones(1 << SPLIT_BITS, dtype=np.int64)
+    parts[split.column("slot").to_numpy()] = -(-split.column("n").to_numpy() // GROUP_ROWS)
+    return parts
+
+
 def repeated_spans(docs: DataFrame, folder: str) -> DataFrame:
     """Runs of repeated strings per row of ``docs`` (``doc_id``, ``text_hash``, ``text``): first and last start."""
-    bits = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs))
-    different = candidate_stretches(docs, bits, True).groupBy("core", "key").agg(
-        F.count(F.lit(1)).alias("n"), F.min("lead").alias("lead"), F.min("text").alias("text")
-    )
-    different = stored(different, f"{folder}/stretches")
-    sizes = different.groupBy("core").agg(F.count(F.lit(1)).alias("size"), F.sum("n").alias("all")).where(F.col("all") > 1)
-    sizes = stored(sizes.select("core", F.ceil(F.col("size") / GROUP_ROWS).cast("int").alias("parts")), f"{folder}/sizes")
-    groups = different.join(sizes, "core").withColumn("part", F.pmod("key", "parts"))
-    solved = stored(sort_stretches(groups), f"{folder}/sorted")
+    send = docs.sparkSession.sparkContext.broadcast
+    places = stored(repeated_places(docs, send(bit_table(repeated_anchors(docs)))), f"{folder}/places")
+    anchors = places.groupBy("core").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("key"), F.max("key").alias("other"))
+    anchors = stored(anchors.where(F.col("n") > 1), f"{folder}/anchors")
+    varied = anchors.where(F.col("key") != F.col("other"))
+    texts = different_stretches(docs, send(bit_table(varied)), send(parts_of_anchors(varied)))
+    solved = stored(sort_stretches(texts), f"{folder}/sorted")
     single = solved.select("core", "key", F.explode("open").alias("o")).select("core", "key", "o.*")
     across = single.join(stored(
         single.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("digest"), f"{folder}/across"
-    ), "digest").select("core", "key", F.struct(F.col("start").alias("a"), F.col("start").alias("b")).alias("run"))
-    runs = solved.select("core", "key", F.explode("runs").alias("run")).unionByName(across)
-    runs = stored(runs, f"{folder}/runs")
-    places = candidate_stretches(docs, bits, False)
-    return places.join(runs, ["core", "key"]).select(
-        "doc_id", "text_hash", (F.col("first") + F.col("run.a")).alias("a"), (F.col("first") + F.col("run.b")).alias("b")
+    ), "digest").select("core", "key", F.col("start").alias("a"), F.col("start").alias("b"))
+    # All stretches of the other anchors are equal, so each of their strings repeats.
+    equal = anchors.where(F.col("key") == F.col("other")).select("core", "key", F.lit(0).alias("a"), F.lit(LENGTH).alias("b"))
+    runs = solved.select("core", "key", F.inline("runs")).union(across).union(equal)
+    return places.join(stored(runs, f"{folder}/runs"), ["core", "key"]).select(
+        "doc_id", "text_hash", (F.col("first") + F.col("a")).alias("a"), (F.col("first") + F.least("b", "more")).alias("b")
     )
 
 
