@@ -195,22 +195,30 @@ def repeated_starts(texts: list[bytes], leads: np.ndarray) -> np.ndarray:
 
 
 def sort_stretches(groups: DataFrame) -> DataFrame:
-    """The repeated strings of each stretch, as runs of starts; in split groups also hashes of all their strings."""
+    """The repeated strings of each stretch, as runs of starts; in split groups also hashes of their strings.
+
+    A string already found to repeat is named once, for the group's other parts to find.
+    """
 
     def solve(rows: list[dict]) -> pa.RecordBatch:
         leads = np.array([r["lead"] for r in rows])
         found = repeated_starts([r["text"] for r in rows], leads)
         out = {"core": [], "key": [], "runs": [], "open": []}
+        told: set[int] = set()
         for row, lead, repeated in zip(rows, leads, found):
             starts = len(row["text"]) - LENGTH + 1
             flags = np.ones(starts, dtype=bool) if row["again"] else repeated[lead - np.arange(starts)]
             edges = np.flatnonzero(np.diff(np.concatenate([[0], flags.view(np.int8), [0]])))
-            single = range(starts) if row["parts"] > 1 else ()
-            digest = lambda i: int.from_bytes(hashlib.blake2b(row["text"][i : i + LENGTH], digest_size=8).digest(), "little", signed=True)
+            holes = []
+            for start in range(starts) if row["parts"] > 1 else ():
+                digest = int.from_bytes(hashlib.blake2b(row["text"][start : start + LENGTH], digest_size=8).digest(), "little", signed=True)
+                if not flags[start] or digest not in told:
+                    holes.append({"start": start, "digest": digest})
+                told.add(digest)
             out["core"].append(row["core"])
             out["key"].append(row["key"])
             out["runs"].append([{"a": int(a), "b": int(b) - 1} for a, b in edges.reshape(-1, 2)])
-            out["open"].append([{"start": int(i), "digest": digest(i)} for i in single])
+            out["open"].append(holes)
         run, hole = pa.struct([("a", pa.int32()), ("b", pa.int32())]), pa.struct([("start", pa.int32()), ("digest", pa.int64())])
         kinds = {"core": pa.int64(), "key": pa.int64(), "runs": pa.list_(run), "open": pa.list_(hole)}
         return pa.RecordBatch.from_arrays([pa.array(out[k], t) for k, t in kinds.items()], names=list(kinds))
