@@ -28,6 +28,7 @@ from civicsift.llm.words import Words, letter_words, mixed
 MASKS = ("11101101", "11011000111", "1010011011")
 MIN_WORDS = 13
 MIN_MATCH = 0.8
+REPLACED_COST = 4  # MIN_MATCH / (1 - MIN_MATCH)
 BLOCK_WORDS = 1_000_000
 FILTER_BITS = 22
 
@@ -99,11 +100,17 @@ class SeedIndex:
 
 
 def best_run(equal: np.ndarray) -> tuple[int, int]:
-    """The stretch with the largest number of equal words less three times the others."""
-    total = np.append(0, np.cumsum(np.where(equal, 1, -3)))
-    gain = total - np.minimum.accumulate(total)
-    end = int(gain.argmax())
-    return int(total[: end + 1].argmin()), end
+    """The stretch with the most equal words of those in which at least ``MIN_MATCH`` are equal.
+
+    With ``REPLACED_COST`` off for each other word, these are the stretches whose sum is not negative.
+    For every end, the first start with a sum no larger than the end's takes in the most words.
+    """
+    total = np.append(0, np.cumsum(np.where(equal, 1, -REPLACED_COST)))
+    start = np.searchsorted(-np.minimum.accumulate(total), -total)
+    same = np.append(0, np.cumsum(equal))
+    end = int((same - same[start]).argmax())
+    first = int(start[end])
+    return first + int(equal[first:end].argmax()) if end > first else first, end
 
 
 def seed_blocks(benchmark: DataFrame) -> Iterator[SeedIndex]:
