@@ -1,9 +1,11 @@
 """Selecting documents like a set of good ones, by importance resampling.
 
 Two generative models give the probability of a text's hashed n-grams: one of
-the target texts, one of all raw text.  The logarithm of their ratio is a
-document's importance weight, and adding Gumbel noise before taking the largest
-``k`` draws ``k`` documents without replacement in proportion to the weights.
+the target texts, one of all raw text.  A document's importance weight is the
+logarithm of their ratio over its worst few words in a row, so a few insults
+count however much good prose surrounds them.  Adding Gumbel noise before taking
+the largest ``k`` draws ``k`` documents without replacement in proportion to the
+weights.
 
 Features are single words, pairs of words and runs of punctuation.  The target
 model leans on the raw one where it has seen little, so a rare word counts
@@ -25,26 +27,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicsift.llm.storage import byte_slices, run_folder, stored
-from civicsift.llm.words import PUNCTUATION, letter_words, mixed, ngram_hashes, split_words
+from civicsift.llm.words import PUNCTUATION, Words, letter_words, mixed, ngram_hashes, split_words
 
-FEATURE_BITS = 18
-LEAN = 20.0
+FEATURE_BITS = 20
+LEAN = 5.0
+# Words, or runs of punctuation, in a row that a document is weighed by.
+RUN = 3
 # Labelled documents that the target model learns from, at most: the first in order of a hash of their id.
 TARGET_SAMPLE = 50_000
+# The cut is looked for in this many steps a unit of weight, and so many steps either side of 0.
+WEIGHT_STEPS = 16
 WEIGHT_RANGE = 500
 # Scale of the noise: below 1 it favours large weights more than in proportion.
 TEMPERATURE = 0.2
 
 
-def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed n-grams of all texts, and the text that each belongs to."""
+def features(texts: pa.Array) -> Iterator[tuple[Words, np.ndarray, np.ndarray]]:
+    """For single words, pairs and punctuation: the words, the hashed n-grams, and the word that each starts at."""
     letters, marks = letter_words(texts), split_words(texts, PUNCTUATION)
-    found = []
     for salt, (words, n) in enumerate(((letters, 1), (letters, 2), (marks, 1))):
         hashes, first = ngram_hashes(words, n)
-        found.append((mixed(hashes + np.uint64(salt)) >> np.uint64(64 - FEATURE_BITS), words.owners()[first]))
-    buckets, owners = (np.concatenate(x) for x in zip(*found))
-    return buckets.astype(np.int64), owners
+        yield words, (mixed(hashes + np.uint64(salt)) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64), first
+
+
+def lowest_run(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The smallest sum of ``RUN`` values in a row within each text, or of all values of a shorter one (none: 0)."""
+    total, sizes = np.append(0, np.cumsum(values)), np.diff(bounds)
+    start = np.maximum(np.minimum(np.arange(len(values)), np.repeat(bounds[1:], sizes) - RUN), np.repeat(bounds[:-1], sizes))
+    sums = total[np.minimum(start + RUN, np.repeat(bounds[1:], sizes))] - total[start]
+    lowest = np.zeros(len(sizes))
+    if len(values):
+        lowest[sizes > 0] = np.minimum.reduceat(sums, bounds[:-1][sizes > 0])
+    return lowest
+
+
+def text_weights(texts: pa.Array, ratios: np.ndarray) -> np.ndarray:
+    """The log ratio of each text's worst run of words or of punctuation."""
+    (letters, *one), (_, *two), (marks, *three) = features(texts)
+    by_word = lambda words, buckets, first: np.bincount(first, ratios[buckets], minlength=len(words.hashes))
+    return np.minimum(
+        lowest_run(by_word(letters, *one) + by_word(letters, *two), letters.bounds), lowest_run(by_word(marks, *three), marks.bounds)
+    )
 
 
 def log_ratios(docs: DataFrame, target_ids: np.ndarray) -> np.ndarray:
@@ -56,10 +79,10 @@ def log_ratios(docs: DataFrame, target_ids: np.ndarray) -> np.ndarray:
         raw, target = np.zeros(1 << FEATURE_BITS, dtype=np.int64), np.zeros(1 << FEATURE_BITS, dtype=np.int64)
         for batch in batches:
             for part in byte_slices(batch, "text"):
-                buckets, owners = features(part.column("text"))
                 good = np.isin(part.column("doc_id").fill_null(-1).to_numpy(), targets.value)
-                raw += np.bincount(buckets, minlength=len(raw))
-                target += np.bincount(buckets[good[owners]], minlength=len(raw))
+                for words, buckets, first in features(part.column("text")):
+                    raw += np.bincount(buckets, minlength=len(raw))
+                    target += np.bincount(buckets[good[words.owners()[first]]], minlength=len(raw))
         seen = np.flatnonzero(raw)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(raw[seen]), pa.array(target[seen])], schema=fields)
 
@@ -80,8 +103,7 @@ def with_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in byte_slices(batch, "text"):
-                buckets, owners = features(part.column("text"))
-                weight = np.bincount(owners, shared.value[buckets], minlength=part.num_rows)
+                weight = text_weights(part.column("text"), shared.value)
                 yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(weight)], names=["row", "weight"])
 
     return packed.mapInArrow(weigh, packed.select("row", "weight").schema)
@@ -94,8 +116,8 @@ def gumbel(seed: int, *columns: Column) -> Column:
 
 
 def best_cut(weights: DataFrame, labels: DataFrame) -> float:
-    """The whole-number weight that separates good from bad labelled documents with the fewest errors."""
-    level = F.greatest(F.least(F.floor("weight"), F.lit(WEIGHT_RANGE)), F.lit(-WEIGHT_RANGE))
+    """The weight that separates good from bad labelled documents with the fewest errors."""
+    level = F.greatest(F.least(F.floor(F.col("weight") * WEIGHT_STEPS), F.lit(WEIGHT_RANGE)), F.lit(-WEIGHT_RANGE))
     rows = weights.join(labels, "doc_id").groupBy(level.alias("level")).agg(
         F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")
     ).collect()
@@ -104,7 +126,7 @@ def best_cut(weights: DataFrame, labels: DataFrame) -> float:
         good[r["level"] + WEIGHT_RANGE], bad[r["level"] + WEIGHT_RANGE] = r["good"], r["bad"]
     lost = np.append(0, np.cumsum(good))[:-1]
     let_in = bad.sum() - np.append(0, np.cumsum(bad))[:-1]
-    return float(np.argmin(lost + let_in) - WEIGHT_RANGE)
+    return float(np.argmin(lost + let_in) - WEIGHT_RANGE) / WEIGHT_STEPS
 
 
 def kth_largest(values: DataFrame, column: str, k: int, few: int = 10_000) -> float:
