@@ -9,7 +9,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicsift.llm import archives, decontamination, importance, mixing, token_files, vector_search
+from civicsift.llm import (
+    archives, decontamination, importance, infilling, mixing, piece_encoding, token_files, vector_search,
+)
 from civicsift.llm.language_model import score_documents
 from civicsift.llm.licences import find_licences
 from civicsift.llm.near_duplicates import near_duplicate_classes
@@ -114,3 +116,23 @@ def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeats(table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def rearrange_for_infilling(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle text, and of the text rebuilt from it."""
+    made = infilling.fill_in_middle(table(spark, folder, "documents"))
+    restored = infilling.original_text(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids, and of the text decoded from them."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    decoded = piece_encoding.decode_texts(piece_encoding.encode_texts(table(spark, folder, "documents"), model), model)
+    return decoded.select(
+        "doc_id", F.expr("length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
