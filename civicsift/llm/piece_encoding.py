@@ -32,8 +32,11 @@ from civicsift.llm.storage import byte_slices
 SPACE = "▁"  # stands for a space inside pieces
 
 # What a worker remembers at most: letters of known segments, and pairs of pieces.
-KEPT_LETTERS = 16_000_000
-KEPT_PAIRS = 4_000_000
+KEPT_LETTERS = 3_000_000
+KEPT_PAIRS = 500_000
+
+# Bytes of text that are encoded or decoded at once.
+SLICE_BYTES = 1 << 20
 
 _START = -1
 _UNKNOWN = -2
@@ -238,7 +241,7 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
         for batch in batches:
             encoder = encoder_of(*shared.value)
             begin, end = encoder.model.bos_id(), encoder.model.eos_id()
-            for part in byte_slices(batch, "text"):
+            for part in byte_slices(batch, "text", SLICE_BYTES):
                 ids, bounds = encoder.encode(part.column("text").fill_null(""))
                 ids = np.insert(ids, np.repeat(bounds, 2)[1:-1], np.tile([begin, end], part.num_rows)).astype("<u4")
                 bounds = bounds + 2 * np.arange(len(bounds))
@@ -261,7 +264,7 @@ def decode_texts(encoded: DataFrame, model_path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = SentencePieceProcessor(model_proto=model.value)
         for batch in batches:
-            for part in byte_slices(batch, "ids"):
+            for part in byte_slices(batch, "ids", SLICE_BYTES):
                 ids = [np.frombuffer(x or b"", "<u4").tolist() for x in part.column("ids").to_pylist()]
                 yield part.append_column("decoded", pa.array(decoder.decode(ids, num_threads=1), pa.string()))
 
