@@ -15,7 +15,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicsift.operators.joins import find_hot_keys
 from civicsift.operators.keys import one_row_per_key
 from civicsift.plans import (
     checks,
@@ -78,9 +77,7 @@ def clean_road_conditions(spark: SparkSession, folder: str) -> DataFrame:
 def clean_infrastructure_spending(spark: SparkSession, folder: str) -> DataFrame:
     """Publish spending with recovered budget measures and per-resident spend (writes councils first)."""
     councils = clean_local_authorities(spark, folder)
-    returns = raw(spark, folder, "infrastructure_spending")
-    hot = find_hot_keys(returns, F.trim("council_id"))
-    spending = plans.clean_infrastructure_spending(returns, councils, hot_councils=hot)
+    spending = plans.clean_infrastructure_spending(raw(spark, folder, "infrastructure_spending"), councils)
     return write_table(spending, "infrastructure_spending")
 
 
@@ -548,24 +545,11 @@ def publish_spending_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the six clean tables as CSV and verify the round trip."""
+    """Export the six clean tables as CSV, verify the round trip, and make them the current export."""
     build_clean_schema(spark, folder)
-    root = f"{output_root(spark, 'exports')}/{uuid.uuid4().hex}"
-    frames = []
-    for t in publish.CLEAN_TABLE_ORDER:
-        clean_table = spark.table(f"clean.{t}")
-        path = f"{root}/{t}"
-        csv.export_clean_csv(clean_table, path)
-        back = csv.read_clean_csv(spark, path, clean_table.schema)
-        lines = spark.read.text(path).filter(F.col("value") != F.lit(",".join(clean_table.columns)))
-        report = csv.round_trip_report({t: clean_table}, {t: back}, name_col="table_name")
-        frames.append(report.join(lines.agg(F.count(F.lit(1)).alias("rows_written")).withColumn("table_name", F.lit(t)),
-                                  "table_name"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.select("table_name", F.col("rows_written").cast("bigint"),
-                      F.col("mismatched_rows").cast("bigint").alias("round_trip_mismatches"))
+    tables = {t: spark.table(f"clean.{t}") for t in publish.CLEAN_TABLE_ORDER}
+    export = csv.publish_csv_export(tables, f"{output_root(spark, 'exports')}/{uuid.uuid4().hex}")
+    return export.select("table_name", "rows_written", "round_trip_mismatches")
 
 
 # ---------------------------------------------------------------- entities and models

@@ -2,8 +2,8 @@
 
 All joins are equi-joins.  Spark chooses broadcast-hash or sort-merge by
 size; with adaptive execution on, a sort-merge join splits a partition that
-a hot key overloads.  ``skew_safe_left_join`` adds explicit salting for keys
-known to be hot.
+a hot key overloads.  ``spread_left_join`` spreads every key by itself, for
+lookups from tables or streams in which one key may hold much of the rows.
 """
 
 from __future__ import annotations
@@ -45,6 +45,25 @@ def flag_foreign_key(
     ).drop("_fk", "_fk_found")
 
 
+# Tasks that the rows of one key are spread over in a lookup.
+LOOKUP_SPREAD = 16
+
+
+def spread_left_join(
+    fact: DataFrame, dim: DataFrame, fact_key: Column, dim_key: str, row_id: Column, spread: int = LOOKUP_SPREAD
+) -> DataFrame:
+    """Left join in which the rows of every key go to ``spread`` tasks.
+
+    A fact row joins on its key and on a hash of its ``row_id``, and every row of
+    ``dim`` is repeated for each value of that hash.  No key has to be known as
+    hot, and the same plan serves tables and streams of any size.  The result
+    equals a plain left join; keep ``dim`` narrow, as it grows ``spread`` times.
+    """
+    part = F.pmod(F.xxhash64(row_id), F.lit(spread))
+    repeated = dim.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(spread - 1).cast("long"))))
+    return fact.join(repeated, (fact_key == F.col(dim_key)) & (part == F.col("_part")), "left").drop("_part")
+
+
 def impute_ratio_from_lookup(
     df: DataFrame,
     dim: DataFrame,
@@ -53,70 +72,17 @@ def impute_ratio_from_lookup(
     target: str,
     numerator: Column,
     denominator: str,
+    row_id: Column,
     scale: int = 2,
     result_type: str = "decimal(10,2)",
-    row_id: Column | None = None,
-    hot_keys: list | None = None,
 ) -> DataFrame:
     """Left join to ``dim`` and fill a missing ``target`` with
     round(numerator / dim.denominator, scale).  Unmatched rows are kept; each
-    matching ``dim`` row gives one output row.  With ``hot_keys`` (and a
-    ``row_id``), the rows of those keys are salted over several tasks."""
+    matching ``dim`` row gives one output row.  ``row_id`` spreads the rows of a
+    hot key, so it should differ between them."""
     lookup = dim.select(F.col(dim_key).alias("_lk"), F.col(denominator).alias("_den"))
-    if hot_keys:
-        joined = salted_left_join(df, lookup, df_key, "_lk", row_id, hot_keys)
-    else:
-        joined = df.join(lookup, df_key == F.col("_lk"), "left")
+    joined = spread_left_join(df, lookup, df_key, "_lk", row_id)
     fill = F.round(F.try_divide(numerator, F.col("_den")), scale)
     return joined.withColumn(
         target, F.coalesce(F.col(target), fill.try_cast(result_type)).try_cast(result_type)
     ).drop("_lk", "_den")
-
-
-# Share of all rows from which a key counts as hot, and the number of salt
-# buckets a hot key's rows are spread over.
-HOT_KEY_SHARE = 1 / 64
-SALT_BUCKETS = 32
-
-
-def find_hot_keys(df: DataFrame, key: Column, share: float = HOT_KEY_SHARE) -> list:
-    """Keys holding at least ``share`` of the rows (NULL keys excluded).
-
-    The per-key counts are a partial-then-final aggregate; at most
-    ``1 / share`` keys can qualify, so the collected list is bounded.
-    """
-    keys = df.select(key.alias("_k")).filter(F.col("_k").isNotNull())
-    counts = keys.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
-    total = keys.select(F.count(F.lit(1))).scalar()
-    hot = counts.filter(F.col("_n") >= total * share).select("_k")
-    return [r[0] for r in hot.collect()]
-
-
-def salted_left_join(
-    fact: DataFrame,
-    dim: DataFrame,
-    fact_key: Column,
-    dim_key: str,
-    row_id: Column,
-    hot_keys: list,
-    buckets: int = SALT_BUCKETS,
-) -> DataFrame:
-    """Left join that spreads the rows of hot keys over ``buckets`` tasks.
-
-    A fact row of a hot key gets a salt from a hash of its ``row_id`` (stable
-    across task retries); the dimension rows of hot keys are repeated once per
-    salt.  Other keys keep salt 0, so only the few hot keys' dimension rows are
-    replicated.  Results equal a plain left join on the key.
-    """
-    if not hot_keys:
-        return fact.join(dim, fact_key == F.col(dim_key), "left")
-    hot = F.array(*[F.lit(k) for k in hot_keys])
-    fact_salt = F.when(F.array_contains(hot, fact_key), F.pmod(F.xxhash64(row_id), F.lit(buckets))).otherwise(0)
-    salted_fact = fact.withColumn("_salt", fact_salt.cast("int"))
-    dim_salts = F.when(F.array_contains(hot, F.col(dim_key)), F.sequence(F.lit(0), F.lit(buckets - 1))) \
-        .otherwise(F.array(F.lit(0)))
-    salted_dim = dim.withColumn("_dsalt", F.explode(dim_salts))
-    joined = salted_fact.join(
-        salted_dim, (fact_key == F.col(dim_key)) & (F.col("_salt") == F.col("_dsalt")), "left"
-    )
-    return joined.drop("_salt", "_dsalt")

@@ -191,15 +191,13 @@ def type_spending(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_infrastructure_spending(raw: DataFrame, councils: DataFrame, hot_councils: list | None = None) -> DataFrame:
+def clean_infrastructure_spending(raw: DataFrame, councils: DataFrame) -> DataFrame:
     """Typed spending with the four budget measures recovered from each other
     and per-resident spend filled from the council's population.
 
     ``councils`` is the clean council register.  The lookup is a left join on
     the trimmed council id: unmatched returns are kept, and a return matching
-    several register rows gives one row per match.  ``hot_councils`` (see
-    :func:`civicsift.operators.joins.find_hot_keys`) names councils whose
-    returns are salted over several join tasks.
+    several register rows gives one row per match.
     """
     filled = impute_budget_identity(
         type_spending(raw), "budget_GBP", "actual_spend_GBP", "variance_GBP",
@@ -207,7 +205,7 @@ def clean_infrastructure_spending(raw: DataFrame, councils: DataFrame, hot_counc
     )
     joined = impute_ratio_from_lookup(
         filled, councils, F.col("council_id"), "council_id", "spend_per_capita_GBP",
-        F.col("_actual_candidate"), "population_2021", row_id=F.col("spend_id"), hot_keys=hot_councils,
+        F.col("_actual_candidate"), "population_2021", row_id=F.col("spend_id"),
     )
     return joined.select(*SPENDING_COLUMNS)
 

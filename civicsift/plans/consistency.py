@@ -49,7 +49,7 @@ def imputation_coverage(raw_spending: DataFrame, councils: DataFrame) -> DataFra
     )
     joined = impute_ratio_from_lookup(
         filled, councils, F.col("council_id"), "council_id", "spend_per_capita_GBP",
-        F.col("_actual_candidate"), "population_2021",
+        F.col("_actual_candidate"), "population_2021", row_id=F.col("spend_id"),
     )
     per_id = smallest_row_per_key(
         joined.select("spend_id", *MEASURES, *[f"_obs_{m}" for m in MEASURES]), "spend_id"

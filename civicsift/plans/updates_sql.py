@@ -78,7 +78,7 @@ WITH once AS (SELECT DISTINCT update_id, trim(project_id, ' ') AS project_id, re
 moves AS (
     SELECT project_id, lag(status) OVER (PARTITION BY project_id ORDER BY reported_at, update_id) AS from_status, status AS to_status
     FROM once WHERE status IS NOT NULL),
-types AS (SELECT trim(project_id, ' ') AS project_id, min(lower(project_type)) AS type FROM projects_register GROUP BY 1)
+types AS (SELECT trim(project_id, ' ') AS project_id, min(lower(trim(project_type, ' '))) AS type FROM projects_register GROUP BY 1)
 SELECT type, from_status, to_status, count(*) AS transitions, count(DISTINCT project_id) AS projects
 FROM moves LEFT JOIN types USING (project_id) WHERE from_status <> to_status GROUP BY ALL
 """

@@ -144,7 +144,8 @@ def impute_ratio_from_lookup(spark: SparkSession, folder: str) -> DataFrame:
     councils = clean.clean_local_authorities(_raw(spark, folder, "local_authorities"))
     spending = clean.type_spending(_raw(spark, folder, "infrastructure_spending"))
     return op.impute_ratio_from_lookup(spending, councils, F.col("council_id"), "council_id",
-                                       "spend_per_capita_GBP", F.col("actual_spend_GBP"), "population_2021")
+                                       "spend_per_capita_GBP", F.col("actual_spend_GBP"), "population_2021",
+                                       row_id=F.col("spend_id"))
 
 
 def find_orphans(spark: SparkSession, folder: str) -> DataFrame:

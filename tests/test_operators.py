@@ -158,21 +158,18 @@ def test_orphans_equal_broken_flags(spark):
     assert orphans == broken == ["c2", "c3"]
 
 
-def test_salted_join_equals_plain_join(spark):
-    from civicsift.operators.joins import find_hot_keys, salted_left_join
-
-    # Made-up rows: key "h" holds most rows, "x" has two dimension rows, NULL keys never match.
-    fact = spark.createDataFrame([(i, "h" if i % 5 else ("x" if i % 2 else None)) for i in range(400)],
-                                 "rid int, k string")
-    dim = spark.createDataFrame([("h", 1), ("x", 2), ("x", 3), ("z", 4)], "dk string, v int")
-    hot = find_hot_keys(fact, F.col("k"), share=0.5)
-    assert hot == ["h"]
-    salted = salted_left_join(fact, dim, F.col("k"), "dk", F.col("rid"), hot, buckets=8)
-    plain = fact.join(dim, F.col("k") == F.col("dk"), "left")
-    cols = ["rid", "k", "dk", "v"]
-    assert sorted(map(tuple, salted.select(cols).collect()), key=repr) == \
-        sorted(map(tuple, plain.select(cols).collect()), key=repr)
+def test_spread_join_equals_plain_join_and_splits_a_hot_key(spark):
+    from civicsift.operators.joins import LOOKUP_SPREAD, spread_left_join
 
+    fact = spark.range(2000).select(
+        F.col("id").alias("rid"), F.when(F.col("id") % 10 < 8, "hot").when(F.col("id") % 10 == 8, F.col("id").cast("string")).alias("k"))
+    dim = spark.createDataFrame([("hot", 1), ("hot", 2), ("8", 3), (None, 4)], "dk string, v int")
+    spread = spread_left_join(fact, dim, F.col("k"), "dk", F.col("rid"))
+    plain = fact.join(dim, F.col("k") == F.col("dk"), "left")
+    assert spread.columns == plain.columns
+    assert sorted(map(tuple, spread.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+    tasks = fact.where("k = 'hot'").groupBy(F.pmod(F.xxhash64("rid"), F.lit(LOOKUP_SPREAD))).count().collect()
+    assert len(tasks) == LOOKUP_SPREAD and max(r["count"] for r in tasks) < 200
 
 def test_council_dedupe_quirks(spark):
     from civicsift.plans.clean import clean_local_authorities
@@ -219,16 +216,15 @@ def test_spending_per_capita_uses_recomputed_actual(spark):
         ret("S5", None, "£1,000", "1100", "£100", "12.5", None),
     ], raw_schema("infrastructure_spending"))
     councils = spark.createDataFrame([("LA1", 100), ("LA2", None), ("LA3", 0)], "council_id string, population_2021 int")
-    for hot in (None, ["LA1"]):
-        out = {r.spend_id: r for r in clean_infrastructure_spending(spend, councils, hot_councils=hot).collect()}
-        assert out["S1"].actual_spend_GBP == D("1200.00")
-        assert out["S1"].pct_budget_utilised == D("120.0")
-        assert out["S1"].spend_per_capita_GBP == D("11.00")
-        assert out["S2"].spend_per_capita_GBP is None
-        assert out["S3"].spend_per_capita_GBP is None
-        assert out["S4"].spend_per_capita_GBP is None and out["S4"].variance_GBP == D("100.00")
-        assert out["S5"].variance_GBP == D("100.00") and out["S5"].spend_per_capita_GBP == D("12.50")
-        assert out["S5"].council_id is None
+    out = {r.spend_id: r for r in clean_infrastructure_spending(spend, councils).collect()}
+    assert out["S1"].actual_spend_GBP == D("1200.00")
+    assert out["S1"].pct_budget_utilised == D("120.0")
+    assert out["S1"].spend_per_capita_GBP == D("11.00")
+    assert out["S2"].spend_per_capita_GBP is None
+    assert out["S3"].spend_per_capita_GBP is None
+    assert out["S4"].spend_per_capita_GBP is None and out["S4"].variance_GBP == D("100.00")
+    assert out["S5"].variance_GBP == D("100.00") and out["S5"].spend_per_capita_GBP == D("12.50")
+    assert out["S5"].council_id is None
 
 
 def test_rank_in_order_splits_a_hot_key_and_matches_row_number(spark):

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import tempfile
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicsift.sources import csv
@@ -30,6 +32,39 @@ def test_raw_csv_round_trip_keeps_text_exactly(spark):
     assert (report.rows_in, report.rows_read, report.mismatched_rows) == (3, 3, 0)
 
 
+def test_one_file_with_line_breaks_is_read_by_many_tasks(spark):
+    pick = random.Random(3)
+    # Made-up cells; some hold line breaks, quotes or more text than a block of the file.
+    cells = [None, "", " a ", "x", "line\nbreak", 'a "q", b', "\n\n", '"', '"\n"', "ŵ", "long " * 50, "big\n" * 200, "a\rb", "\\"]
+    rows = [(f"R{i}", *(pick.choice(cells) for _ in range(6))) for i in range(200)]
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/regions"
+    csv.write_raw_csv(spark.createDataFrame(rows, raw_schema("regions")).coalesce(1), path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        lines = spark.read.text(path).select(F.spark_partition_id()).distinct().count()
+        back = csv.read_raw_csv(spark, path, "regions").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert lines > 20
+    assert sorted(map(tuple, back), key=repr) == sorted(rows, key=repr)
+
+
+def test_a_new_export_replaces_the_last_one(spark, tmp_path):
+    schema = "name string, n int"
+    first = {"a": spark.createDataFrame([("two\nlines", 1), (None, 2)], schema), "b": spark.createDataFrame([], schema)}
+    got = csv.publish_csv_export(first, f"{tmp_path}/1", namespace="exported")
+    assert sorted(tuple(r)[::2] + (r.round_trip_mismatches,) for r in got.collect()) == [("a", 2, 0), ("b", 0, 0)]
+    second = {"a": spark.createDataFrame([("new", 3)], schema)}
+    csv.publish_csv_export(second, f"{tmp_path}/2", namespace="exported")
+    assert csv.current_csv_export(spark, "exported") == {"a": f"{tmp_path}/2/a"}
+    # The text NULL cannot be told from a missing value, so this export must not become the current one.
+    lossy = {"a": spark.createDataFrame([("NULL", 4)], schema)}
+    assert csv.publish_csv_export(lossy, f"{tmp_path}/3", namespace="exported").first().round_trip_mismatches == 1
+    assert csv.current_csv_export(spark, "exported") == {"a": f"{tmp_path}/2/a"}
+
+
 def test_clean_csv_export_round_trip(spark):
     schema = T.StructType([
         T.StructField("name", T.StringType()), T.StructField("amount", T.DecimalType(18, 2)),
