@@ -21,7 +21,9 @@ from civicsift.plans import (
     consistency,
     crosscheck,
     entities,
+    inequality,
     learn,
+    linkage,
     profiling,
     publish,
     reports,
@@ -318,8 +320,48 @@ def region_population_reconciliation(spark: SparkSession, folder: str) -> DataFr
     return crosscheck.region_population_reconciliation(regions, _councils(spark, folder))
 
 
+def repair_council_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Reattach child rows with a missing or unknown council id to the council that their name and region identify.
+
+    Writes each child table with repaired ids as ``clean.<table>_relinked`` and reports the broken links.
+    """
+    councils = clean_local_authorities(spark, folder)
+    children = _tables(spark, folder, crosscheck.CHILD_TABLES)
+    cleaned = {
+        "infrastructure_spending": plans.clean_infrastructure_spending(children["infrastructure_spending"], councils),
+        "road_conditions": plans.clean_road_conditions(children["road_conditions"]),
+        "deprivation_score": plans.clean_deprivation_score(children["deprivation_score"]),
+        "projects_register": plans.clean_projects_register(plans.stage_projects(children["projects_register"]), councils),
+    }
+    links = {t: write_table(linkage.broken_links(df, councils), f"{t}_broken_links") for t, df in children.items()}
+    for table, df in cleaned.items():
+        write_table(linkage.relink(df, links[table]), f"{table}_relinked")
+    return linkage.repair_report(links)
+
+
+def recover_council_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The council register with gaps filled from repeated rows, the region list and the deprivation table."""
+    return linkage.recover_council_gaps(
+        _councils(spark, folder), raw(spark, folder, "local_authorities"),
+        plans.clean_region(raw(spark, folder, "regions")), _deprivation(spark, folder),
+    )
+
+
 # ---------------------------------------------------------------- analysis reports
 
+def regional_inequality_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's inequality in spend per resident, between regions and within them."""
+    return inequality.regional_decomposition(
+        reports.council_year_spend(_spending(spark, folder), _councils(spark, folder)))
+
+
+def spend_inequality_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """How far deprivation, rurality, population and region explain spend per resident."""
+    councils = _councils(spark, folder)
+    spend = reports.council_year_spend(_spending(spark, folder), councils)
+    return inequality.spend_inequality_drivers(spend, councils, _deprivation(spark, folder))
+
+
 def region_spend_per_capita(spark: SparkSession, folder: str) -> DataFrame:
     """Spending and spend per resident by region and year."""
     regions = plans.clean_region(raw(spark, folder, "regions"))
@@ -461,6 +503,11 @@ def project_update_status_transitions(spark: SparkSession, folder: str) -> DataF
     return updates.status_transitions(raw(spark, folder, "project_updates"), _staged(spark, folder))
 
 
+def project_status_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Projects by their last reported status at the end of every month."""
+    return updates.status_by_month(raw(spark, folder, FEED_TABLE))
+
+
 def project_update_activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Reporting sessions per project from the update feed read as a stream."""
     sink, checkpoint = _stream_paths(spark, "project_update_activity_days", folder)

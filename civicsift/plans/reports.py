@@ -147,14 +147,20 @@ def funding_source_mix(spending: DataFrame) -> DataFrame:
     )
 
 
-def region_spend_inequality(spending: DataFrame, councils: DataFrame) -> DataFrame:
+def council_year_spend(spending: DataFrame, councils: DataFrame) -> DataFrame:
+    """Summed actual spend, population and region of every council and year; councils
+    without a region or a population above 0 are left out."""
     per_council = spending.filter(
         F.col("council_id").isNotNull() & F.col("spend_year").isNotNull() & F.col("actual_spend_GBP").isNotNull()
     ).groupBy("council_id", "spend_year").agg(F.sum("actual_spend_GBP").alias("actual"))
     profile = council_profile(councils).filter(
         F.col("population").isNotNull() & F.col("region_name").isNotNull() & (F.col("population") > 0)
     )
-    x = per_council.join(profile, "council_id").select(
+    return per_council.join(profile, "council_id").select("council_id", "region_name", "spend_year", "actual", "population")
+
+
+def region_spend_inequality(spending: DataFrame, councils: DataFrame) -> DataFrame:
+    x = council_year_spend(spending, councils).select(
         "region_name", "spend_year", (_dbl(F.col("actual")) / _dbl(F.col("population"))).alias("x")
     )
     # Gini from the sorted values: sum_i (2i - n - 1) x_(i) / (n^2 mean).  The window

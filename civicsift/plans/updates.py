@@ -116,15 +116,20 @@ def daily_counts(updates: DataFrame) -> DataFrame:
     )
 
 
+def reported_statuses(feed: DataFrame, name: str) -> DataFrame:
+    """The canonical status of every update that gives one, redelivered updates once."""
+    return distinct_updates(feed).select(
+        "project_id", "reported_at", "update_id", status_rule("status").alias(name)
+    ).where(F.col(name).isNotNull())
+
+
 def status_transitions(feed: DataFrame, projects: DataFrame) -> DataFrame:
     """How often projects of each type move from one reported status to another.
 
     Updates without a status are skipped, and redelivered ones count once.
     ``projects`` is the staged register, which gives each project's type.
     """
-    reported = distinct_updates(feed).select(
-        "project_id", "reported_at", "update_id", status_rule("status").alias("to_status")
-    ).where(F.col("to_status").isNotNull())
+    reported = reported_statuses(feed, "to_status")
     in_order = Window.partitionBy("project_id").orderBy("reported_at", "update_id")
     moves = reported.withColumn("from_status", F.lag("to_status").over(in_order)).where(
         F.col("from_status") != F.col("to_status")
@@ -133,3 +138,37 @@ def status_transitions(feed: DataFrame, projects: DataFrame) -> DataFrame:
     return moves.join(types, "project_id", "left").groupBy("type", "from_status", "to_status").agg(
         F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("projects")
     )
+
+
+def status_by_month(feed: DataFrame) -> DataFrame:
+    """How many projects have each status at the end of every month, and how many of them are new to it.
+
+    A project keeps its last reported status until it reports another one.  Only
+    those changes are counted: a project adds one to its new status in the month it
+    enters it and takes one from the old.  Running sums over the months then give the
+    counts, also for months without updates, and no project is repeated per month.
+    """
+    month = F.trunc(utc_day("reported_at"), "month")
+    at_end = reported_statuses(feed, "status").groupBy("project_id", month.alias("month")).agg(
+        F.max_by("status", F.struct("reported_at", "update_id")).alias("status")
+    )
+    before = F.lag("status").over(Window.partitionBy("project_id").orderBy("month"))
+    changes = at_end.withColumn("before", before).where(~F.col("status").eqNullSafe(F.col("before")))
+    steps = changes.select("month", F.explode(F.array(
+        F.struct("status", F.lit(1).alias("change"), F.lit(1).alias("entered")),
+        F.struct(F.col("before").alias("status"), F.lit(-1).alias("change"), F.lit(0).alias("entered")),
+    )).alias("step")).select("month", "step.*").where(F.col("status").isNotNull())
+    monthly = steps.groupBy("status", "month").agg(F.sum("change").alias("change"), F.sum("entered").alias("entered"))
+
+    in_order = Window.partitionBy("status").orderBy("month")
+    last_month = at_end.agg(F.max("month")).scalar()
+    held = monthly.select(
+        "status", "month", "entered",
+        F.sum("change").over(in_order).alias("projects"),
+        F.coalesce(F.add_months(F.lead("month").over(in_order), -1), last_month).alias("until"),
+    ).where("projects > 0")
+    months = held.withColumn("shown", F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))))
+    return months.select(
+        F.col("shown").alias("month"), "status", "projects",
+        F.when(F.col("shown") == F.col("month"), F.col("entered")).otherwise(0).cast("long").alias("entered"),
+    )

@@ -82,3 +82,16 @@ types AS (SELECT trim(project_id, ' ') AS project_id, min(lower(trim(project_typ
 SELECT type, from_status, to_status, count(*) AS transitions, count(DISTINCT project_id) AS projects
 FROM moves LEFT JOIN types USING (project_id) WHERE from_status <> to_status GROUP BY ALL
 """
+
+# Every project is looked up at the end of every month.
+PROJECT_STATUS_BY_MONTH_SQL = f"""
+WITH once AS (SELECT update_id, project_id, reported_at AT TIME ZONE 'UTC' AS reported_at, {status('status')} AS status
+              FROM ({UPDATES}) WHERE status IS NOT NULL),
+     months AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(reported_at)), date_trunc('month', max(reported_at)),
+                                                   INTERVAL 1 MONTH)) AS DATE) AS month FROM once),
+     held AS (SELECT month, project_id, arg_max(status, (reported_at, update_id)) AS status
+              FROM months JOIN once ON reported_at < month + INTERVAL 1 MONTH GROUP BY ALL),
+     moves AS (SELECT *, lag(status) OVER (PARTITION BY project_id ORDER BY month) AS before FROM held)
+SELECT month, status, count(*) AS projects, count(*) FILTER (WHERE before IS DISTINCT FROM status) AS entered
+FROM moves GROUP BY ALL
+"""
