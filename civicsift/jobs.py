@@ -38,8 +38,10 @@ from civicsift.sources.catalog import (
     output_root,
     register_location,
     new_location,
+    table_location,
     write_table,
 )
+from civicsift.sources.parts import bucket
 from civicsift.sources.tables import TEXT_TABLES, read_raw_table, table_path
 from civicsift.streaming import feed, ingest
 
@@ -512,8 +514,9 @@ def project_update_activity_sessions(spark: SparkSession, folder: str) -> DataFr
     """Reporting sessions per project from the update feed read as a stream."""
     sink, checkpoint = _stream_paths(spark, "project_update_activity_days", folder)
     stream = feed.read_feed_stream(spark, stream_path(folder, FEED_TABLE))
-    feed.run_to_completion(feed.activity_days_stream(stream), sink, checkpoint)
-    return updates.sessions_from_days(spark.read.parquet(sink))
+    month = F.trunc("_day", "month")
+    days = feed.run_to_completion(feed.activity_days_stream(stream), ["project_id", "_day"], month, sink, checkpoint)
+    return updates.sessions_from_days(days)
 
 
 def stream_path(folder: str, table: str) -> str:
@@ -536,16 +539,15 @@ def stream_project_updates_latest(spark: SparkSession, folder: str) -> DataFrame
     """Latest reported state of every project from the update feed stream."""
     sink, checkpoint = _stream_paths(spark, "project_updates_latest", folder)
     stream = feed.read_feed_stream(spark, stream_path(folder, FEED_TABLE))
-    feed.run_to_completion(feed.latest_state_stream(stream), sink, checkpoint)
-    return register_location(spark, "project_updates_latest", sink)
+    return feed.run_to_completion(feed.latest_state_stream(stream), ["project_id"], bucket("project_id"), sink, checkpoint)
 
 
 def project_update_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted and late updates per reporting day from the feed stream."""
     sink, checkpoint = _stream_paths(spark, "project_update_daily_counts", folder)
     stream = feed.read_feed_stream(spark, stream_path(folder, FEED_TABLE))
-    feed.run_to_completion(feed.daily_counts_stream(stream), sink, checkpoint)
-    return spark.read.parquet(sink)
+    days = feed.run_to_completion(feed.project_days_stream(stream), ["day", "project_id"], F.col("day"), sink, checkpoint)
+    return feed.daily_counts(days)
 
 
 def stream_spend_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -558,13 +560,14 @@ def stream_spend_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_project_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the update feed into the project state, field by field."""
-    register = clean_projects_register(spark, folder)
-    checkpoint_root(spark)
-    state_path = new_location(spark, "clean", "project_state")
-    rejects_path = new_location(spark, "clean", "project_update_rejects")
-    publish.publish_project_state(register, [raw(spark, folder, FEED_TABLE)], state_path, rejects_path)
-    return publish.project_status_view(spark.read.parquet(state_path))
+    """Merge the update feed into the clean project register, field by field.
+
+    The merged register is kept between calls, and a call rewrites only what its updates change.
+    """
+    register = plans.clean_projects_register(_staged(spark, folder), _councils(spark, folder))
+    root = f"{table_location(spark, 'clean', 'merged_projects')}/{_source_key(folder)}"
+    publish.merge_updates(register, raw(spark, folder, FEED_TABLE), root)
+    return publish.merged_projects(spark, register, root)
 
 
 # ---------------------------------------------------------------- publishing

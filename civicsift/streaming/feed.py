@@ -3,18 +3,21 @@
 The feed is read as a file stream with its declared schema.  Redelivered
 copies are removed with a streaming ``dropDuplicates`` on ``update_id``
 whose state lives in the checkpoint, so a restarted stream neither loses
-nor double-counts an update.  The aggregations are stateful streaming
-aggregations in complete mode; each micro-batch overwrites the result
-folder from the full state, so replaying a batch after a failure rewrites
-the same result (idempotent sink).
+nor double-counts an update.  Each micro-batch yields only the results it
+changed, and they replace their predecessors in a table of parts; so the
+parts it does not touch keep their files, and replaying a batch after a
+failure writes the same rows again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicsift.plans.updates import LATE_AFTER_HOURS, activity_days, lag_hours, update_values, utc_day
+from civicsift.sources.parts import read_parts, upsert_parts
 from civicsift.sources.tables import raw_schema
 
 
@@ -29,22 +32,24 @@ def read_feed_stream(spark: SparkSession, folder: str, file_glob: str | None = N
     return reader.load(folder)
 
 
-def _overwrite_sink(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
+def run_to_completion(result: DataFrame, keys: Sequence[str], part: Column, sink: str, checkpoint: str) -> DataFrame:
+    """Process everything available now, stop, and return all results so far.
+
+    ``sink`` is a table of parts with one row for each of ``keys``; progress stays in ``checkpoint``.
+    """
 
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        upsert_parts(batch, keys, part, sink)
 
-def run_to_completion(result: DataFrame, sink: str, checkpoint: str, mode: str = "complete") -> None:
-    """Process everything available now, then stop; progress stays in ``checkpoint``."""
     query = (
-        result.writeStream.outputMode(mode)
-        .foreachBatch(_overwrite_sink(sink))
+        result.writeStream.outputMode("update")
+        .foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    return read_parts(result.sparkSession, sink, result.schema)
 
 
 def latest_state_stream(feed: DataFrame) -> DataFrame:
@@ -62,27 +67,25 @@ def latest_state_stream(feed: DataFrame) -> DataFrame:
     )
 
 
-def daily_counts_stream(feed: DataFrame) -> DataFrame:
-    """Per UTC reporting day: on-time and late updates and on-time projects.
+def project_days_stream(feed: DataFrame) -> DataFrame:
+    """Per UTC reporting day and (trimmed) project: on-time and late updates.
 
-    An update is late when it arrives more than the lateness limit after it
-    was reported; late updates are counted apart and never enter the
-    accepted counts.  Distinct on-time projects are kept as a set per day.
+    An update is late when it arrives more than the lateness limit after it was
+    reported.  One row per project keeps the state of a busy day small.
     """
-    unique = feed.dropDuplicates(["update_id"])
     late = lag_hours() > LATE_AFTER_HOURS
-    tagged = unique.select(
-        utc_day("reported_at").alias("day"), late.alias("_late"),
-        F.when(~late, F.trim("project_id")).alias("_project"),
+    return feed.dropDuplicates(["update_id"]).groupBy(
+        utc_day("reported_at").alias("day"), F.trim("project_id").alias("project_id")
+    ).agg(
+        F.count(F.when(~late, 1)).alias("accepted"), F.count(F.when(late, 1)).alias("late_dropped")
     )
-    per_day = tagged.groupBy("day").agg(
-        F.count(F.when(~F.col("_late"), 1)).alias("accepted"),
-        F.count(F.when(F.col("_late"), 1)).alias("late_dropped"),
-        F.collect_set("_project").alias("_projects"),
-    )
-    return per_day.select(
-        "day", F.col("accepted").cast("bigint"), F.col("late_dropped").cast("bigint"),
-        F.size("_projects").cast("bigint").alias("projects"),
+
+
+def daily_counts(project_days: DataFrame) -> DataFrame:
+    """Per day: on-time updates, late updates, and projects with on-time updates."""
+    return project_days.groupBy("day").agg(
+        F.sum("accepted").alias("accepted"), F.sum("late_dropped").alias("late_dropped"),
+        F.count(F.when(F.col("accepted") > 0, F.col("project_id"))).alias("projects"),
     )
 
 

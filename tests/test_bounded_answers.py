@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civicsift import jobs
 from civicsift.functions.text import normalised_name, region_rule
@@ -186,7 +187,7 @@ def test_learned_domain_fill_beats_mean(spark, sf001):
 
 
 @pytest.mark.parametrize("split", ["last_digit", "reversed"])
-def test_council_upsert_any_split_equals_register(spark, sf001, split):
+def test_council_upsert_any_split_equals_register(spark, sf001, tmp_path, split):
     from civicsift.plans.publish import load_council_batches
 
     raw = read_raw_table(spark, sf001, "local_authorities")
@@ -194,27 +195,62 @@ def test_council_upsert_any_split_equals_register(spark, sf001, split):
     batches = [raw.filter(~odd), raw.filter(odd)]
     if split == "reversed":
         batches = batches[::-1]
-    got = load_council_batches(batches, namespace="upsert_test")
-    want = clean.clean_local_authorities(raw)
-    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    want = sorted(map(tuple, clean.clean_local_authorities(raw).collect()), key=repr)
+    # Each batch arrives in a call of its own, and the first one comes again.
+    for batch in (*batches, batches[0]):
+        got = load_council_batches([batch], str(tmp_path), namespace="upsert_test")
+    assert sorted(map(tuple, got.collect()), key=repr) == want
 
 
-def test_merge_batches_in_any_order_match_one_merge(spark, sf001):
-    import tempfile
+def test_merge_batches_in_any_order_match_one_merge(spark, sf001, tmp_path):
+    from civicsift.plans.publish import merge_updates, merged_projects
+    from civicsift.sources.parts import BUCKETS, read_parts
+
+    def state(name):
+        return sorted(map(tuple, merged_projects(spark, register, f"{tmp_path}/{name}").collect()), key=repr)
 
-    from civicsift.plans.publish import merge_project_updates, project_status_view, publish_project_state
+    def rejects(name):
+        ids = T.StructType([T.StructField("update_id", T.LongType())])
+        return sorted(r.update_id for r in read_parts(spark, f"{tmp_path}/{name}/rejects", ids).collect())
 
     register = jobs._projects(spark, sf001)
     feed = read_raw_table(spark, sf001, "project_updates")
-    whole, rejects = merge_project_updates(register, feed)
-    odd = F.pmod(F.col("update_id"), F.lit(3))
-    batches = [feed.filter(odd == 2), feed.filter(odd == 0), feed.filter(odd == 1), feed.filter(odd == 0)]
-    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    publish_project_state(register, batches, f"{scratch}/state", f"{scratch}/rejects")
-    got = project_status_view(spark.read.parquet(f"{scratch}/state"))
-    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
-    assert spark.read.parquet(f"{scratch}/rejects").select("update_id").distinct().count() == \
-        rejects.select("update_id").distinct().count()
+    assert len(merge_updates(register, feed, f"{tmp_path}/whole")) == BUCKETS
+    third = F.pmod(F.col("update_id"), F.lit(3))
+    for k in (2, 0, 1, 0):
+        merge_updates(register, feed.filter(third == k), f"{tmp_path}/batches")
+    assert state("batches") == state("whole") and rejects("batches") == rejects("whole")
+
+
+def test_merging_rewrites_only_what_changes(spark, tmp_path):
+    import datetime as dt
+
+    from civicsift.plans.publish import merge_updates, merged_projects
+    from civicsift.sources.parts import current_parts
+    from civicsift.sources.tables import raw_schema
+
+    root = f"{tmp_path}/state"
+    fields = "project_id string, status string, pct_complete int, actual_cost_GBP decimal(18,2), actual_end_date date"
+    register = spark.createDataFrame([(f"PR{i}", "Planning", i, None, None) for i in range(300)], fields)
+    t = dt.datetime(2024, 1, 1)
+
+    def updates(*rows):
+        return spark.createDataFrame([(i, p, s, None, None, None, "api", None, t, t) for i, p, s in rows], raw_schema("project_updates"))
+
+    merge_updates(register, updates((1, "PR1", "Ongoing"), (2, "unknown", "Ongoing")), root)
+    before, held = current_parts(spark, root), merged_projects(spark, register, root)
+    assert merge_updates(register, updates((1, "PR1", "Ongoing"), (2, "unknown", "Ongoing")), root) == []
+    changed = merge_updates(register, updates((3, " PR7 ", "completed")), root)
+    after = current_parts(spark, root)
+    assert len(changed) == 1 and {p for p in after if after[p] != before[p]} == set(changed)
+    status = {r.project_id: (r.status, r.changed) for r in merged_projects(spark, register, root).collect()}
+    assert status["PR7"] == ("Completed", True) and status["PR1"] == ("Ongoing", True) and status["PR2"] == ("Planning", False)
+    # A reader that started before the change keeps its version.
+    assert {r.project_id: r.status for r in held.collect()}["PR7"] == "Planning"
+    # A project that leaves the register leaves the state.
+    smaller = register.where("project_id <> 'PR1'")
+    assert len(merge_updates(smaller, updates(), root)) == 1
+    assert merged_projects(spark, smaller, root).where("project_id = 'PR1'").count() == 0
 
 
 def test_reloading_one_year_replaces_only_that_partition(spark, sf001):
