@@ -552,6 +552,7 @@ def project_update_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_spend_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Clean newly arriving raw spending files into an append-only table."""
+    raw(spark, folder, "infrastructure_spending")  # fails if the files do not have the expected columns
     sink, checkpoint = _stream_paths(spark, "spend_ingest", folder)
     councils = clean_local_authorities(spark, folder)
     stream = ingest.read_spending_stream(spark, stream_path(folder, "infrastructure_spending"))
@@ -583,7 +584,7 @@ def build_clean_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Clean all six raw tables in dependency order and report row counts."""
     sources = list(publish.RAW_SOURCE.values())
     stored = {t: spark.read.parquet(table_path(folder, t)).schema for t in sources}
-    return publish.build_clean_schema(spark, _tables(spark, folder, sources), stored)
+    return publish.build_clean_schema(spark, {t: read_raw_table(spark, folder, t) for t in sources}, stored)
 
 
 def publish_spending_by_year(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,9 +74,9 @@ def sessions_from_days(days: DataFrame, gap_days: int = SESSION_GAP_DAYS) -> Dat
     matter all lie between consecutive active days.
     """
     w = Window.partitionBy("project_id").orderBy("_first")
-    gap = F.expr(f"INTERVAL {gap_days} DAYS")
+    gap = F.unix_micros("_first") - F.unix_micros("_prev_last")
     starts = days.withColumn("_prev_last", F.lag("_last").over(w)).withColumn(
-        "_new", F.when(F.col("_prev_last").isNull() | (F.col("_first") > F.col("_prev_last") + gap), 1).otherwise(0)
+        "_new", F.when(F.col("_prev_last").isNull() | (gap > gap_days * 24 * MICROS_PER_HOUR), 1).otherwise(0)
     ).withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return starts.groupBy("project_id", "_session").agg(
         F.min("_first").alias("session_start"), F.max("_last").alias("session_end"),

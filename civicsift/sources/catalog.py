@@ -27,8 +27,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster configures.
 
     Streaming jobs keep their progress below it, and ``DataFrame.checkpoint``
-    writes there.  When the session names no checkpoint folder, one below the
-    warehouse directory is set, never a machine-local temporary folder.
+    writes there.  A local session that names no checkpoint folder gets one below
+    the warehouse directory; on a cluster that is an error, since only its owner
+    knows which storage all machines share.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     context = None
@@ -39,6 +40,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root and context is not None:
         root = context.getCheckpointDir()
     if not root:
+        if context is not None and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", root)
     if context is not None and not context.getCheckpointDir():
