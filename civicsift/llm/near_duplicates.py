@@ -29,7 +29,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicsift.llm.storage import byte_slices, run_folder, stored
+from civicsift.llm.storage import byte_slices, new_file, open_folder, run_folder, stored
 from civicsift.llm.words import letter_words, mixed, ngram_hashes
 from civicsift.operators.graph import connected_components
 
@@ -136,31 +136,55 @@ def sketch(docs: DataFrame, idf: Broadcast) -> DataFrame:
     return rows.mapInArrow(draw, "doc_id long, text_hash long, node long, bands array<long>")
 
 
-def shingle_sets(texts: DataFrame, idf: Broadcast) -> DataFrame:
-    """The shingles of each ``node``'s ``text`` and their counts, packed into binary columns.
+SET_INDEX = "node long, file string, offset long, size long"
 
-    32 bits of a shingle's hash are enough to compare two documents; they also give its frequency.
+
+def write_shingle_sets(texts: DataFrame, folder: str) -> DataFrame:
+    """Write the shingles of each ``node``'s ``text`` to files below ``folder``, and return where each set lies.
+
+    A set is stored once, however many others it is compared with; rows that ask for a
+    comparison carry its place alone.  32 bits of a shingle's hash are enough to compare
+    two documents, and also give its frequency.  Repeated shingles are stored repeatedly.
     """
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = out = None
+        offset = 0
         for batch in batches:
             for part in byte_slices(batch, "text"):
+                if out is None:
+                    name, out = new_file(folder, "sets", ".bin")
                 owners, shingles, counts = shingle_counts(part.column("text"))
-                cuts = np.searchsorted(owners, np.arange(part.num_rows + 1))
-                hashes, counts = (shingles >> np.uint64(12)).astype("<u4"), counts.astype("<u4")
+                cuts = np.append(0, np.cumsum(counts))[np.searchsorted(owners, np.arange(part.num_rows + 1))]
+                out.write(np.repeat((shingles >> np.uint64(12)).astype("<u4"), counts).tobytes())
                 yield pa.RecordBatch.from_arrays([
-                    part.column("node"),
-                    pa.array([hashes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                    pa.array([counts[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                ], names=["node", "shingles", "counts"])
+                    part.column("node"), pa.array([name] * part.num_rows, pa.string()),
+                    pa.array(offset + 4 * cuts[:-1], pa.int64()), pa.array(4 * np.diff(cuts), pa.int64()),
+                ], names=["node", "file", "offset", "size"])
+                offset += int(4 * cuts[-1])
+        if out is not None:
+            out.close()
+
+    return texts.select("node", "text").mapInArrow(write, SET_INDEX)
 
-    return texts.select("node", "text").mapInArrow(pack, "node long, shingles binary, counts binary")
 
+class ShingleSets:
+    """Reads stored sets inside a task."""
 
-def unpacked(shingles: bytes, counts: bytes, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles of a packed set in order, and their weights."""
-    hashes = np.frombuffer(shingles, "<u4")
-    return hashes, np.frombuffer(counts, "<u4") * idf[hashes >> np.uint32(32 - FREQUENCY_BITS)]
+    def __init__(self, folder: str, idf: np.ndarray):
+        self.files, self.path = open_folder(folder)
+        self.idf = idf
+        self.opened: dict[str, pa.NativeFile] = {}
+
+    def read(self, file: str, offset: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The shingles of a set in order, and their weights."""
+        if file not in self.opened:
+            self.opened[file] = self.files.open_input_file(f"{self.path}/{file}")
+        self.opened[file].seek(offset)
+        every = np.frombuffer(self.opened[file].read(size), "<u4")
+        first = np.flatnonzero(np.append(True, every[1:] != every[:-1]))
+        hashes, counts = every[first], np.diff(np.append(first, len(every)))
+        return hashes, counts.astype(np.float32) * self.idf[hashes >> np.uint32(32 - FREQUENCY_BITS)]
 
 
 def similarities(one: tuple[np.ndarray, np.ndarray], many: tuple[np.ndarray, np.ndarray], starts: np.ndarray) -> np.ndarray:
@@ -171,20 +195,27 @@ def similarities(one: tuple[np.ndarray, np.ndarray], many: tuple[np.ndarray, np.
     return shared / (weights.sum(dtype=float) + np.add.reduceat(other_weights, starts, dtype=float) - shared)
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, idf: Broadcast) -> DataFrame:
-    """The pairs ``a``, ``b`` of nodes that are at least ``SIMILARITY`` alike."""
+def similar_pairs(pairs: DataFrame, sets: DataFrame, folder: str, idf: Broadcast) -> DataFrame:
+    """The pairs ``a``, ``b`` of nodes that are at least ``SIMILARITY`` alike.
+
+    Pairs are dealt out by ``a``, so a node that many others are compared with is no
+    burden for one task; within a task it is read once.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stored_sets, held, other = ShingleSets(folder, idf.value), None, None
         for batch in batches:
-            packed = zip(*(batch.column(c).to_pylist() for c in ("sa", "na", "sb", "nb")))
-            alike = [
-                similarities(unpacked(sa, na, idf.value), unpacked(sb, nb, idf.value), np.zeros(1, np.int64))[0] >= SIMILARITY
-                for sa, na, sb, nb in packed
-            ]
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(alike, pa.bool_()))
+            alike = []
+            for row in batch.to_pylist():
+                if held != row["b"]:
+                    held, other = row["b"], stored_sets.read(*row["place_b"].values())
+                alike.append(similarities(stored_sets.read(*row["place_a"].values()), other, np.zeros(1, np.int64))[0] >= SIMILARITY)
+            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    side = lambda n: sets.select(F.col("node").alias(n), F.col("shingles").alias(f"s{n}"), F.col("counts").alias(f"n{n}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compare, "a long, b long")
+    place = lambda n: sets.select(F.col("node").alias(n), F.struct("file", "offset", "size").alias(f"place_{n}"))
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = pairs.join(place("b"), "b").join(place("a"), "a").repartition(tasks, "a").sortWithinPartitions("b")
+    return placed.select("a", "b", "place_a", "place_b").mapInArrow(compare, "a long, b long")
 
 
 def cells(placed: DataFrame, folder: str) -> DataFrame:
@@ -213,29 +244,30 @@ def cells(placed: DataFrame, folder: str) -> DataFrame:
     return both.agg(F.bool_or("asks").alias("asks"), F.bool_or("answers").alias("answers"))
 
 
-def similar_in_cells(dealt: DataFrame, sets: DataFrame, idf: Broadcast) -> DataFrame:
+def similar_in_cells(dealt: DataFrame, sets: DataFrame, folder: str, idf: Broadcast) -> DataFrame:
     """Pairs of nodes of different classes in one cell that are at least ``SIMILARITY`` alike.
 
     Only such pairs become rows; the others are compared within the task and forgotten.
     """
 
-    def solve(rows: list[dict]) -> Iterator[tuple[int, int]]:
+    def solve(rows: list[dict], stored_sets: ShingleSets) -> Iterator[tuple[int, int]]:
         answers = [r for r in rows if r["answers"]]
         if not answers:
             return
-        packed = [unpacked(r["shingles"], r["counts"], idf.value) for r in answers]
+        packed = [stored_sets.read(r["file"], r["offset"], r["size"]) for r in answers]
         starts = np.append(0, np.cumsum([len(p[0]) for p in packed]))[:-1]
         many = np.concatenate([p[0] for p in packed]), np.concatenate([p[1] for p in packed])
         component = np.array([r["component"] for r in answers])
         for r in rows:
             if r["asks"] and (component != r["component"]).any():
-                alike = similarities(unpacked(r["shingles"], r["counts"], idf.value), many, starts) >= SIMILARITY
+                alike = similarities(stored_sets.read(r["file"], r["offset"], r["size"]), many, starts) >= SIMILARITY
                 yield from ((r["node"], answers[i]["node"]) for i in np.flatnonzero(alike & (component != r["component"])))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stored_sets = ShingleSets(folder, idf.value)
         rows = (row for batch in batches for start in range(0, batch.num_rows, CELL_ROWS) for row in batch.slice(start, CELL_ROWS).to_pylist())
         for _, cell in itertools.groupby(rows, key=lambda r: (r["band"], r["row"], r["column"])):
-            found = list(solve(list(cell)))
+            found = list(solve(list(cell), stored_sets))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found)], names=["a", "b"])
 
@@ -272,7 +304,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"), "text").join(
         stored(involved, f"{folder}/involved"), F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash"))
     )
-    sets = stored(shingle_sets(texts, idf).dropDuplicates(["node"]), f"{folder}/sets")
+    sets = stored(stored(write_shingle_sets(texts, f"{folder}/sets"), f"{folder}/written").dropDuplicates(["node"]), f"{folder}/places")
 
     # First each node with the best head of its bands, then with its other
     # heads, then whatever shares a band and is still in another class.
@@ -281,14 +313,14 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     for step in ("first-head", "other-heads", "rest"):
         if step == "rest":
             placed = stored(members.join(labels, "node").select("band", "node", "component"), f"{folder}/placed")
-            found = similar_in_cells(stored(cells(placed, folder), f"{folder}/cells"), sets, idf)
+            found = similar_in_cells(stored(cells(placed, folder), f"{folder}/cells"), sets, f"{folder}/sets", idf)
         else:
             by_node = members.groupBy(F.col("node").alias("a"))
             pairs = by_node.agg(F.max("head").alias("head")) if step == "first-head" else members.select(F.col("node").alias("a"), "head").distinct()
             label = lambda n: labels.select(F.col("node").alias(n), F.col("component").alias(f"class_{n}"))
             pairs = pairs.select("a", F.col("head.node").alias("b")).join(label("a"), "a").join(label("b"), "b")
             pairs = stored(pairs.where(F.col("class_a") != F.col("class_b")).select("a", "b"), f"{folder}/{step}/pairs")
-            found = similar_pairs(pairs, sets, idf)
+            found = similar_pairs(pairs, sets, f"{folder}/sets", idf)
         found = stored(found, f"{folder}/{step}/links")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
