@@ -87,10 +87,15 @@ def shingle_weights(docs: DataFrame) -> np.ndarray:
     return np.log1p(docs.count() / frequency).astype(np.float32)
 
 
+def weigh(shingles: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The weight of each shingle in its text."""
+    return counts.astype(np.float32) * idf[(shingles >> np.uint64(44 - FREQUENCY_BITS)).astype(np.int64)]
+
+
 def weighted_shingles(texts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, shingle, weight) in order of text and shingle."""
     owners, shingles, counts = shingle_counts(texts)
-    return owners, shingles, counts.astype(np.float32) * idf[(shingles >> np.uint64(44 - FREQUENCY_BITS)).astype(np.int64)]
+    return owners, shingles, weigh(shingles, counts, idf)
 
 
 def signatures(owners: np.ndarray, shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -107,15 +112,32 @@ def signatures(owners: np.ndarray, shingles: np.ndarray, weights: np.ndarray) ->
     return out
 
 
-def sketch(docs: DataFrame, idf: Broadcast) -> DataFrame:
-    """Per document: a hash of its text, a hash of its weighted set (null without words), and its band hashes."""
+def sketch(docs: DataFrame, folder: str, idf: Broadcast) -> DataFrame:
+    """Per document: a hash of its text, a hash of its weighted set (null without words), its band hashes,
+    and where its shingles lie in the files below ``folder``.
+
+    The shingles are stored here once, while the text is at hand.  So no later step moves
+    texts, and rows that ask for a comparison carry places alone.  32 bits of a shingle's
+    hash are enough to compare two documents, and also give its frequency.  Repeated
+    shingles are stored repeatedly.
+    """
     long = pa.int64()
-    fields = pa.schema([("doc_id", long), ("text_hash", long), ("node", long), ("bands", pa.list_(long))])
+    fields = pa.schema([
+        ("doc_id", long), ("text_hash", long), ("node", long), ("bands", pa.list_(long)),
+        ("file", pa.string()), ("offset", long), ("size", long),
+    ])
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = out = None
+        offset = 0
         for batch in batches:
             for part in byte_slices(batch, "text"):
-                owners, shingles, weights = weighted_shingles(part.column("text"), idf.value)
+                if out is None:
+                    name, out = new_file(folder, "sets", ".bin")
+                owners, shingles, counts = shingle_counts(part.column("text"))
+                cuts = np.append(0, np.cumsum(counts))[np.searchsorted(owners, np.arange(part.num_rows + 1))]
+                out.write(np.repeat((shingles >> np.uint64(12)).astype("<u4"), counts).tobytes())
+                weights = weigh(shingles, counts, idf.value)
                 rows = np.unique(owners)
                 samples = signatures(owners, shingles, weights).astype(np.uint64).reshape(-1, BANDS, BAND_ROWS)
                 band = np.arange(BANDS, dtype=np.uint64)[None, :] * np.ones((len(rows), 1), dtype=np.uint64)
@@ -130,42 +152,14 @@ def sketch(docs: DataFrame, idf: Broadcast) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), part.column("text_hash"), pa.array(node, mask=count == 0),
                     pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(count)), pa.int32()), pa.array(band.ravel().view(np.int64))),
+                    pa.array([name] * part.num_rows, pa.string()), pa.array(offset + 4 * cuts[:-1]), pa.array(4 * np.diff(cuts)),
                 ], schema=fields)
-
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
-    return rows.mapInArrow(draw, "doc_id long, text_hash long, node long, bands array<long>")
-
-
-SET_INDEX = "node long, file string, offset long, size long"
-
-
-def write_shingle_sets(texts: DataFrame, folder: str) -> DataFrame:
-    """Write the shingles of each ``node``'s ``text`` to files below ``folder``, and return where each set lies.
-
-    A set is stored once, however many others it is compared with; rows that ask for a
-    comparison carry its place alone.  32 bits of a shingle's hash are enough to compare
-    two documents, and also give its frequency.  Repeated shingles are stored repeatedly.
-    """
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name = out = None
-        offset = 0
-        for batch in batches:
-            for part in byte_slices(batch, "text"):
-                if out is None:
-                    name, out = new_file(folder, "sets", ".bin")
-                owners, shingles, counts = shingle_counts(part.column("text"))
-                cuts = np.append(0, np.cumsum(counts))[np.searchsorted(owners, np.arange(part.num_rows + 1))]
-                out.write(np.repeat((shingles >> np.uint64(12)).astype("<u4"), counts).tobytes())
-                yield pa.RecordBatch.from_arrays([
-                    part.column("node"), pa.array([name] * part.num_rows, pa.string()),
-                    pa.array(offset + 4 * cuts[:-1], pa.int64()), pa.array(4 * np.diff(cuts), pa.int64()),
-                ], names=["node", "file", "offset", "size"])
                 offset += int(4 * cuts[-1])
         if out is not None:
             out.close()
 
-    return texts.select("node", "text").mapInArrow(write, SET_INDEX)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
+    return rows.mapInArrow(draw, "doc_id long, text_hash long, node long, bands array<long>, file string, offset long, size long")
 
 
 class ShingleSets:
@@ -287,9 +281,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """
     folder = run_folder(docs.sparkSession, "near-duplicates")
     idf = docs.sparkSession.sparkContext.broadcast(shingle_weights(docs))
-    sketched = stored(sketch(docs, idf), f"{folder}/sketches")
+    sketched = stored(sketch(docs, f"{folder}/sets", idf), f"{folder}/sketches")
     groups = sketched.where(F.col("node").isNotNull()).groupBy("node").agg(
-        F.min(F.struct("doc_id", "text_hash")).alias("first"), F.min("bands").alias("bands")
+        F.min(F.struct("doc_id", "text_hash", "file", "offset", "size")).alias("first"), F.min("bands").alias("bands")
     )
     nodes = stored(groups, f"{folder}/nodes")
     members = nodes.select("node", F.explode("bands").alias("band"))
@@ -300,11 +294,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     ranked = members.join(company, "node").select("band", F.struct("company", "node").alias("head"))
     heads = stored(ranked.groupBy("band").agg(F.max("head").alias("head")), f"{folder}/heads")
     members = stored(members.join(heads, "band").select("band", "node", "head"), f"{folder}/headed")
-    involved = members.select("node").distinct().join(nodes.select("node", "first.*"), "node")
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"), "text").join(
-        stored(involved, f"{folder}/involved"), F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash"))
-    )
-    sets = stored(stored(write_shingle_sets(texts, f"{folder}/sets"), f"{folder}/written").dropDuplicates(["node"]), f"{folder}/places")
+    sets = stored(members.select("node").distinct().join(nodes.select("node", "first.file", "first.offset", "first.size"), "node"), f"{folder}/places")
 
     # First each node with the best head of its bands, then with its other
     # heads, then whatever shares a band and is still in another class.
@@ -330,7 +320,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
                 f"{folder}/{step}/labels",
             )
 
-    placed = nodes.select("node", "first").join(labels, "node", "left").select("node", "first", F.coalesce("component", "node").alias("component"))
+    first = F.struct("first.doc_id", "first.text_hash").alias("first")
+    placed = nodes.select("node", first).join(labels, "node", "left").select("node", "first", F.coalesce("component", "node").alias("component"))
     placed = stored(placed, f"{folder}/classes")
     firsts = stored(placed.groupBy("component").agg(F.min("first").alias("first")), f"{folder}/firsts")
     of_node = stored(placed.select("node", "component").join(firsts, "component").select(F.col("node").alias("of"), "first"), f"{folder}/of-node")
