@@ -288,11 +288,11 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     nodes = stored(groups, f"{folder}/nodes")
     members = nodes.select("node", F.explode("bands").alias("band"))
     shared = stored(members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1), f"{folder}/shared")
-    members = stored(members.join(shared, "band"), f"{folder}/members")
+    members = members.join(shared, "band")
     # The text that others were made from shares more bands than its copies do, so it is the best one to compare them with.
-    company = stored(members.groupBy("node").agg(F.sum("n").alias("company")), f"{folder}/company")
-    ranked = members.join(company, "node").select("band", F.struct("company", "node").alias("head"))
-    heads = stored(ranked.groupBy("band").agg(F.max("head").alias("head")), f"{folder}/heads")
+    by_node = members.groupBy("node").agg(F.sum("n").alias("company"), F.collect_list("band").alias("bands"))
+    members = stored(by_node.select(F.explode("bands").alias("band"), "node", "company"), f"{folder}/ranked")
+    heads = stored(members.groupBy("band").agg(F.max(F.struct("company", "node")).alias("head")), f"{folder}/heads")
     members = stored(members.join(heads, "band").select("band", "node", "head"), f"{folder}/headed")
     sets = stored(members.select("node").distinct().join(nodes.select("node", "first.file", "first.offset", "first.size"), "node"), f"{folder}/places")
 
