@@ -14,7 +14,7 @@ that scoring tasks map into memory.
 * Probabilities take one byte each, in equal steps of their logarithm.
 
 Words that make up a large part of all tokens (``common_words``) would fill one
-shard, so their followers are dealt to the shards by the second word's hash.
+shard, so their pairs are dealt to the shards by the hash of both words.
 
 Smoothing: the counts are discounted by the numbers of runs seen once, twice and
 so on in the shard, and what the followers of a context leave over is shared out
@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicsift.llm.storage import byte_slices, new_file, open_folder, run_folder, stored
-from civicsift.llm.words import SPACED, split_words
+from civicsift.llm.words import SPACED, mixed, split_words
 
 END = np.uint64(0x5851F42D4C957F2D)
 SHARD_TOKENS = 1 << 20  # training tokens to a shard, about
@@ -96,6 +96,11 @@ def common_words(words: DataFrame, tokens: int) -> CommonWords:
     return CommonWords(hashes[order], found.column("n").to_numpy()[order], np.ones(len(order)))
 
 
+def home_hashes(first: np.ndarray, second: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """The hash whose leading bits name the shard of a pair: that of the first word, or of both if the first is a common one."""
+    return np.where(spread, mixed(first * np.uint64(3) + second), first)
+
+
 _COUNTED = {"first": "<u8", "pairs": "<u4", "second": "<u4", "runs": "<u4", "third": "<u4", "n": "<u4"}
 
 
@@ -115,8 +120,7 @@ def counted_runs(hashes: np.ndarray, common: CommonWords, bits: int) -> Iterator
         third = np.where(part[lead + 1] == END, 0, np.append(place, 0)[lead + 2])
         key, n = np.unique((place[lead] << 42) | (place[lead + 1] << 21) | third, return_counts=True)
         first, second, third = key >> 42, (key >> 21) & 0x1FFFFF, key & 0x1FFFFF
-        shard = (distinct >> np.uint64(64 - bits)).astype(np.int64)
-        home = np.where(common.find(distinct)[1][first], shard[second], shard[first])
+        home = home_hashes(distinct[first], distinct[second], common.find(distinct)[1][first]) >> np.uint64(64 - bits)
         order = np.argsort(home, kind="stable")
         home, first, second, third, n = home[order], first[order], second[order], third[order], n[order]
         differs = lambda x: np.append(True, x[1:] != x[:-1])
@@ -303,9 +307,9 @@ class Model:
         pair_left, run_left = np.ones(size + 2), np.ones(size + 2)
         ahead = np.flatnonzero(spread & (hashes != END))
         pair_left[ahead + 1] = self.common.left[at[ahead]]
-        home = np.where(spread, after, hashes) >> np.uint64(65 - len(shards).bit_length())
-        order = np.argsort(home, kind="stable")
-        cuts = np.searchsorted(home[order], np.arange(len(shards) + 1))
+        home = home_hashes(hashes, after, spread)
+        order = np.argsort(home)  # in order of the hash, so that queries walk through a shard
+        cuts = np.searchsorted(home[order] >> np.uint64(65 - len(shards).bit_length()), np.arange(len(shards) + 1))
         for trie, a, b in zip(shards, cuts, cuts[1:]):
             if trie is None or a == b:
                 continue
