@@ -40,6 +40,7 @@ SHARD_TOKENS = 1 << 20  # training tokens to a shard, about
 COMMON_TOKENS = 1 << 18  # a word that occurs more often is spread over all shards
 COMMON_WORDS = 1 << 16  # but no more words than this are
 RUN_TOKENS = 1 << 20  # tokens counted at a time, so that the places of three words fit into 63 bits
+SCORED_BYTES = 1 << 20  # of text scored at a time
 CODE_STEP = 0.05  # of log10 probability: 255 steps reach down to 10^-12.7
 
 
@@ -364,7 +365,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shards = model.shards()
         for batch in batches:
-            for part in byte_slices(batch, "text"):
+            for part in byte_slices(batch, "text", SCORED_BYTES):
                 hashes, bounds = token_hashes(part.column("text"))
                 count, single, whole = model.token_scores(hashes, shards)
                 total = lambda values: np.add.reduceat(values, bounds[:-1]) if len(values) else np.zeros(0)
