@@ -82,7 +82,8 @@ def council_name_near_duplicates(councils: DataFrame, max_distance: int = NEAR_D
     on 64-bit hashes of (region, variant) and on name ids rather than on the
     strings, which keeps the shuffle narrow; a hash collision can only add a
     candidate, which the exact edit-distance check then drops, so no pair is
-    lost.
+    lost.  Both sides of it are shuffled: Spark judges the variants by the size
+    of the names, of which each has hundreds, and would broadcast them.
     """
     names = councils.select(
         F.col("region_name"), normalised_name("council_name").alias("name")
@@ -95,7 +96,7 @@ def council_name_near_duplicates(councils: DataFrame, max_distance: int = NEAR_D
     )
     a = keyed.select("key", F.col("name_id").alias("id_a"))
     b = keyed.select("key", F.col("name_id").alias("id_b"))
-    candidates = a.join(b, "key").filter(F.col("id_a") < F.col("id_b")).select("id_a", "id_b").distinct()
+    candidates = a.join(b.hint("merge"), "key").filter(F.col("id_a") < F.col("id_b")).select("id_a", "id_b").distinct()
     left = names.select(F.col("name_id").alias("id_a"), F.col("region_name"), F.col("name").alias("_a"))
     right = names.select(F.col("name_id").alias("id_b"), F.col("region_name").alias("_rb"), F.col("name").alias("_b"))
     pairs = candidates.join(left, "id_a").join(right, "id_b").filter(F.col("region_name") == F.col("_rb"))

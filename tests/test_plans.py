@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from civicsift import jobs
-from civicsift.plans import clean
+from civicsift.plans import clean, entities
 from civicsift.sources.tables import read_raw_table
 
 
@@ -53,3 +53,9 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     schema_line = [line for line in text.splitlines() if "ReadSchema" in line][0]
     read = schema_line.split("ReadSchema: struct<")[1]
     assert "project_id" in read and "pct_complete" in read and "budget_GBP" not in read
+
+
+def test_name_variants_are_not_broadcast(spark):
+    # Made-up council names.
+    councils = spark.sql("SELECT * FROM VALUES ('London', 'Glenwy Council'), ('London', 'Glenwyy Council') AS t(region_name, council_name)")
+    assert "SortMergeJoin [key" in _plan(entities.council_name_near_duplicates(councils))
