@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from civicsift import jobs
 from civicsift.operators.joins import spread_left_join
-from civicsift.plans import clean, entities
-from civicsift.sources.tables import read_raw_table
+from civicsift.plans import clean, entities, statistics
+from civicsift.sources.tables import raw_schema, read_raw_table
 
 
 def _plan(df) -> str:
@@ -57,14 +57,20 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "project_id" in read and "pct_complete" in read and "budget_GBP" not in read
 
 
+def test_a_repeated_lookup_table_is_not_broadcast(spark):
+    fact = spark.range(100).select("id", F.col("id").cast("string").alias("k"))
+    joined = spread_left_join(fact, spark.range(10).select(F.col("id").cast("string").alias("dk")), F.col("k"), "dk", F.col("id"))
+    text = _plan(joined)
+    assert "SortMergeJoin" in text and "Broadcast" not in text
+
+
 def test_name_variants_are_not_broadcast(spark):
     # Made-up council names.
     councils = spark.sql("SELECT * FROM VALUES ('London', 'Glenwy Council'), ('London', 'Glenwyy Council') AS t(region_name, council_name)")
     assert "SortMergeJoin [key" in _plan(entities.council_name_near_duplicates(councils))
 
 
-def test_a_repeated_lookup_table_is_not_broadcast(spark):
-    fact = spark.range(100).select("id", F.col("id").cast("string").alias("k"))
-    joined = spread_left_join(fact, spark.range(10).select(F.col("id").cast("string").alias("dk")), F.col("k"), "dk", F.col("id"))
-    text = _plan(joined)
-    assert "SortMergeJoin" in text and "Broadcast" not in text
+def test_audit_sample_shuffles_whole_returns_below_the_cut_only(spark):
+    raw = spark.createDataFrame([], raw_schema("infrastructure_spending"))
+    text = _plan(statistics.stratified_audit_sample(raw))
+    assert text.index("hashpartitioning(column1") < text.index("BroadcastHashJoin")
