@@ -3,6 +3,7 @@
 import collections
 import math
 import random
+import weakref
 
 import pyarrow as pa
 import pytest
@@ -88,3 +89,28 @@ def test_common_words_are_spread_over_shards(texts, monkeypatch, tmp_path):
         hashes, bounds = language_model.token_hashes(pa.array([f"{start} {x}" for x in ends]))
         last = model.token_scores(hashes, shards)[2][bounds[:-1] + len(start.split())]
         assert (10**last).sum() == pytest.approx(1, abs=0.01)
+
+
+def test_one_shard_is_held_at_a_time(texts, monkeypatch, tmp_path):
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 500)
+    model = language_model.train(texts, str(tmp_path))
+    held, most, read = weakref.WeakSet(), [], language_model.Shard.read
+
+    def watched(folder, name):
+        shard = read(folder, name)
+        held.add(shard)
+        most.append(len(held))
+        return shard
+
+    monkeypatch.setattr(language_model.Shard, "read", watched)
+    hashes, _ = language_model.token_hashes(pa.array([" ".join(f"w{i}" for i in range(60))]))
+    model.token_scores(hashes, model.shards())
+    assert len(most) > 8 and max(most) <= 2  # the last one goes once the next is open
+
+
+def test_hashing_in_pieces_changes_no_token(monkeypatch):
+    texts = pa.array(["a b", None, "", "c  d e", "f"])
+    whole = language_model.token_hashes(texts)
+    monkeypatch.setattr(language_model, "HASHED_BYTES", 4)
+    cut = language_model.token_hashes(texts)
+    assert [x.tolist() for x in cut] == [x.tolist() for x in whole] and whole[1].tolist() == [0, 3, 4, 5, 9, 11]
