@@ -92,3 +92,30 @@ def test_parallel_jobs_publish_side_by_side(spark, sf001):
     with ThreadPoolExecutor(len(published)) as pool:
         counts = list(pool.map(lambda job: job(spark, sf001).count(), published))
     assert all(counts) and held.count() == counts[0]
+
+
+def shuffled_bytes(df) -> int:
+    """What the shuffles of ``df`` have written, once it has run without adaptive execution."""
+    total, nodes = 0, [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().get("dataSize").get().value()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return total
+
+
+def test_reading_and_comparing_csv_shuffles_no_long_values(spark, tmp_path):
+    rows = [(f"RG{i}", f"{i} " + "made up, long " * 100) for i in range(500)]
+    df = spark.createDataFrame(rows, "region_id string, region_name string").selectExpr(
+        *[c if c in ("region_id", "region_name") else f"string(null) as `{c}`" for c in raw_schema("regions").names]
+    )
+    path = f"{tmp_path}/long"
+    csv.write_raw_csv(df, path)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        compared = csv.compare_rows(df, csv.read_raw_csv(spark, path, "regions"))
+        assert compared.collect() == [(500, 500, 0)]
+        assert shuffled_bytes(compared) < 200_000  # the values take 700,000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
