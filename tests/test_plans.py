@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicsift import jobs
-from civicsift.operators.joins import spread_left_join
+from civicsift.operators.joins import find_orphans, flag_foreign_key, spread_left_join
 from civicsift.plans import clean, entities, statistics
 from civicsift.sources.tables import raw_schema, read_raw_table
 
@@ -64,6 +64,13 @@ def test_a_repeated_lookup_table_is_not_broadcast(spark):
     assert "SortMergeJoin" in text and "Broadcast" not in text
 
 
+def test_the_keys_of_a_parent_table_are_not_broadcast(spark):
+    child, parent = spark.range(100).select(F.col("id").alias("fk")), spark.range(10).select(F.col("id").alias("pk"))
+    for joined in (find_orphans(child, F.col("fk"), parent, "pk"), flag_foreign_key(child, F.col("fk"), parent, "pk", "f")):
+        text = _plan(joined)
+        assert "SortMergeJoin" in text and "Broadcast" not in text
+
+
 def test_name_variants_are_not_broadcast(spark):
     # Made-up council names.
     councils = spark.sql("SELECT * FROM VALUES ('London', 'Glenwy Council'), ('London', 'Glenwyy Council') AS t(region_name, council_name)")
