@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from civicsift.functions.numbers import whole_number_no_commas
 from civicsift.functions.text import normalised_name, region_rule
-from civicsift.operators.joins import spread_left_join
+from civicsift.operators.joins import find_orphans, spread_left_join
 
 LINK_COLUMNS = ["council_id", "council_name", "region_name"]
 
@@ -42,15 +42,15 @@ def broken_links(child: DataFrame, councils: DataFrame) -> DataFrame:
     councils have its name and region, and the council's id if there is only one.
 
     Rows are counted per link before any join, so an id on many rows is one row here.
+    The councils are shuffled, not broadcast, as their number grows with the register.
     """
     links = link_values(child).groupBy(*LINK_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))
-    known = councils.select(F.col("council_id").alias("_known")).where("_known IS NOT NULL")
-    broken = links.join(known, F.col("council_id") == F.col("_known"), "left_anti")
+    broken = find_orphans(links, F.col("council_id"), councils, "council_id")
     candidates = councils.groupBy(
         normalised_name("council_name").alias("_name"), region_rule("region_name").alias("_region")
     ).agg(F.count_distinct("council_id").alias("candidates"), F.min("council_id").alias("_only"))
     named = broken.join(
-        candidates, (F.col("council_name") == F.col("_name")) & (F.col("region_name") == F.col("_region")), "left"
+        candidates.hint("merge"), (F.col("council_name") == F.col("_name")) & (F.col("region_name") == F.col("_region")), "left"
     )
     return named.select(
         *LINK_COLUMNS, "rows", F.coalesce("candidates", F.lit(0)).alias("candidates"),

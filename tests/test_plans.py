@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from civicsift import jobs
 from civicsift.operators.joins import find_orphans, flag_foreign_key, spread_left_join
-from civicsift.plans import clean, entities, statistics
+from civicsift.plans import clean, entities, linkage, statistics
 from civicsift.sources.tables import raw_schema, read_raw_table
 
 
@@ -71,6 +71,13 @@ def test_the_keys_of_a_parent_table_are_not_broadcast(spark):
         assert "SortMergeJoin" in text and "Broadcast" not in text
 
 
+def test_councils_are_not_broadcast_to_repair_links(spark):
+    # Made-up councils.
+    rows = spark.sql("SELECT * FROM VALUES ('LA1', 'Glenwy Council', 'London') AS t(council_id, council_name, region_name)")
+    text = _plan(linkage.broken_links(rows, rows))
+    assert text.count("SortMergeJoin") >= 2 and "Broadcast" not in text
+
+
 def test_name_variants_are_not_broadcast(spark):
     # Made-up council names.
     councils = spark.sql("SELECT * FROM VALUES ('London', 'Glenwy Council'), ('London', 'Glenwyy Council') AS t(region_name, council_name)")
